@@ -80,10 +80,17 @@ def item_columns(it: Column) -> list[Column]:
     """Typed columns of a search result item held as VARIANT ``it``."""
     cols = [L.get(it, "$.id").alias("item_id")]
     cols += [L.get(it, f"$.{k}").alias(k) for k in
-             ("brand", "name", "msrp", "price", "url", "imageUrl", "mfield_global_title_type",
+             ("brand", "name", "msrp", "price", "imageUrl", "mfield_global_title_type",
               "ss_variants")]
+    cols.append(L.get(it, "$.url").alias("url_item"))
     cols.append(F.array(*[L.get(it, f"$.{k}", "variant") for k in PRODUCT_STOCK_KEYS])
                 .alias("stock_values"))
     cols.append(F.array(*[L.get(it, f"$.{k}") for k in DESCRIPTION_KEYS])
                 .alias("description_candidates"))
     return cols
+
+
+# Names of the columns ``product_columns`` adds.
+PRODUCT_COLUMN_NAMES = ("product_id",) + PRODUCT_TEXT_FIELDS + (
+    "product_available", "tags", "image", "image_src", "images_raw", "images",
+    "featured_image", "options", "variants")
