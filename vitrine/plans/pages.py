@@ -41,8 +41,10 @@ def page_links(responses: DataFrame, sources: DataFrame) -> DataFrame:
           .where(landed.is_ok() & F.col("body").isNotNull())
           .drop("store")
           .join(feeds.source_lookup(sources), "source_id"))
-    return sp.withColumn("links", pages.canonical_links(pages.product_hrefs("body"),
-                                                        F.col("base_url")))
+    # The parsed hrefs are a column of their own: a Python UDF cannot sit
+    # inside the array lambdas that canonicalise and deduplicate them.
+    return (sp.withColumn("hrefs", pages.product_hrefs("body"))
+              .withColumn("links", pages.canonical_links(F.col("hrefs"), F.col("base_url"))))
 
 
 def extract_product_links(spark: SparkSession, data_dir: str) -> DataFrame:

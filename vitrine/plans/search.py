@@ -33,8 +33,10 @@ def embedded_titles() -> F.Column:
 
 
 def sizes_from_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    it = _items(spark, data_dir)
-    return it.select(*KEY, sizes.from_titles(embedded_titles()).alias("sizes"))
+    # Titles are a column of their own: the entity-decoding Python UDF cannot
+    # sit inside the lambdas that deduplicate them.
+    it = _items(spark, data_dir).withColumn("titles", embedded_titles())
+    return it.select(*KEY, sizes.from_titles(F.col("titles")).alias("sizes"))
 
 
 def discount_from_msrp(spark: SparkSession, data_dir: str) -> DataFrame:
