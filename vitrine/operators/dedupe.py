@@ -50,3 +50,25 @@ def tiered_key(url: Column, ident: Column, brand: Column, title: Column) -> tupl
             .when(tier == 2, norm(ident))
             .otherwise(F.to_json(F.array(norm(brand), norm(title)))))
     return tier, key
+
+
+def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+               row_id: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` that come first (by ``order``) within their ``keys``.
+
+    Only keys and positions are aggregated (partially, map-side); the wide
+    rows are then semi-joined on their unique ``row_id``, so nested product
+    payloads are never carried through the aggregation and a hot key never
+    lands in one task.
+    """
+    pos = [*order, *[c for c in row_id if c not in order]]
+    firsts = (df.groupBy(*keys).agg(F.min(F.struct(*pos)).alias("_m"))
+                .select(*[F.col(f"_m.{c}").alias(c) for c in pos]))
+    return df.join(firsts.select(*row_id), list(row_id), "left_semi")
+
+
+def first_rows_keep_blank(df: DataFrame, keys: Sequence[str], blank: Column,
+                          order: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    """As ``first_rows``, but rows where ``blank`` holds all stay."""
+    kept = first_rows(df.where(~blank), keys, order, row_id)
+    return kept.unionByName(df.where(blank))
