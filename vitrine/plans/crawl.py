@@ -122,3 +122,27 @@ def image_download_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     o = download_outcomes(t.downloads)
     return o.select("url", "succeeded", F.col("best.download_id").alias("first_ok_download_id"),
                     F.col("best.bytes").alias("bytes"), "attempts")
+
+
+# DuckDB SQL stating the same results over the landed tables, registered as
+# views under their names; tests compare the jobs above with it.
+FINAL_TRIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM landed_responses),
+t AS (SELECT run_id, source_id, url, page, count(DISTINCT attempt) AS tries
+      FROM d GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, source_id, url, page
+                                   ORDER BY attempt DESC, response_id DESC) AS rn FROM d)
+SELECT r.run_id, r.source_id, r.url, r.page, r.response_id, r.kind, r.attempt, r.status,
+       r.body, r.fetched_at, CAST(t.tries AS INTEGER) AS tries
+FROM r JOIN t USING (run_id, source_id, url, page) WHERE rn = 1
+"""
+
+IMAGE_DOWNLOAD_OUTCOMES_SQL = """
+WITH ok AS (SELECT url, download_id, octet_length(content) AS bytes,
+                   row_number() OVER (PARTITION BY url ORDER BY fetched_at, download_id) AS rn
+            FROM image_downloads WHERE status = 200 AND content IS NOT NULL),
+a AS (SELECT url, count(*) AS attempts FROM image_downloads GROUP BY url)
+SELECT a.url, ok.url IS NOT NULL AS succeeded, ok.download_id AS first_ok_download_id,
+       CAST(ok.bytes AS BIGINT) AS bytes, CAST(a.attempts AS BIGINT) AS attempts
+FROM a LEFT JOIN ok ON ok.url = a.url AND ok.rn = 1
+"""

@@ -126,3 +126,120 @@ def export_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "store-tables")
     sinks.write_snapshot_version(lines, root, partition_by=None)
     return sinks.read_latest(spark, root)
+
+
+# --------------------------------------------------------------------------
+# DuckDB SQL stating the same results over the sheet grid (and sources),
+# registered as views under their names; tests compare the jobs above with it.
+
+# Python's whitespace (str.isspace) as an RE2 class, for stripping cells.
+_WS = (r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+       r"\x{202f}\x{205f}\x{3000}]")
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+_GRID_SQL = """
+g AS (SELECT DISTINCT tab, row_no, cells FROM snapshot_grid),
+hc AS (SELECT tab, unnest(cells) AS name, generate_subscripts(cells, 1) AS pos
+       FROM g WHERE row_no = 0),
+h AS (SELECT tab, name, max(pos) AS pos FROM hc GROUP BY tab, name)
+"""
+
+
+def _wide_sql(target: str) -> str:
+    fields = G.fields_of(target)
+    cols = ", ".join(f'coalesce(g.cells[h{i}.pos], \'\') AS "{f}"' for i, f in enumerate(fields))
+    joins = " ".join(f"LEFT JOIN h h{i} ON h{i}.tab = g.tab AND h{i}.name = '{f}'"
+                     for i, f in enumerate(fields))
+    return (f"w_{target} AS (SELECT g.tab, g.row_no, "
+            f"regexp_extract(g.tab, '^(.*)_(sale|collection)_sheet$', 1) AS sheet_name, {cols} "
+            f"FROM g {joins} WHERE g.row_no > 0 AND g.tab IN (SELECT tab FROM h) "
+            f"AND regexp_extract(g.tab, '^(.*)_(sale|collection)_sheet$', 2) = '{target}')")
+
+
+LOAD_PREVIOUS_SNAPSHOT_SQL = f"""
+WITH {_GRID_SQL}
+SELECT g.tab, g.row_no, h.name, coalesce(g.cells[h.pos], '') AS value
+FROM g JOIN h USING (tab) WHERE g.row_no > 0
+"""
+
+
+def _conform_sql(target: str) -> str:
+    cells = ", ".join(f'"{f}"' for f in G.fields_of(target))
+    return f"SELECT tab, row_no, [{cells}] AS cells FROM w_{target}"
+
+
+CONFORM_SCHEMA_SQL = f"""
+WITH {_GRID_SQL}, {_wide_sql('sale')}, {_wide_sql('collection')}
+{_conform_sql('sale')} UNION ALL {_conform_sql('collection')}
+"""
+
+
+def _not_blank_sql(target: str) -> str:
+    checks = " OR ".join(f"{_strip_sql(chr(34) + f + chr(34))} <> ''" for f in G.fields_of(target))
+    return f"SELECT tab, row_no FROM w_{target} WHERE {checks}"
+
+
+DROP_BLANK_ROWS_SQL = f"""
+WITH {_GRID_SQL}, {_wide_sql('sale')}, {_wide_sql('collection')}
+{_not_blank_sql('sale')} UNION ALL {_not_blank_sql('collection')}
+"""
+
+
+def _latest_sql(target: str) -> str:
+    ident, url = _strip_sql(f'"{G.id_field(target)}"'), _strip_sql("product_url")
+    key = f"CASE WHEN {ident} <> '' THEN {ident} WHEN {url} <> '' THEN {url} END"
+    return (f"SELECT tab, merge_key, CAST(min(row_no) AS INTEGER) AS position, "
+            f"CAST(max(row_no) AS INTEGER) AS source_row_no FROM "
+            f"(SELECT tab, row_no, {key} AS merge_key FROM w_{target}) "
+            f"WHERE merge_key IS NOT NULL GROUP BY tab, merge_key")
+
+
+LATEST_PER_KEY_SQL = f"""
+WITH {_GRID_SQL}, {_wide_sql('sale')}, {_wide_sql('collection')}
+{_latest_sql('sale')} UNION ALL {_latest_sql('collection')}
+"""
+
+_STORES_SQL = """
+s AS (SELECT DISTINCT store, store_rank,
+             regexp_extract(image_prefix, '^[A-Za-z]+_(.*)_$', 1) AS sheet_name
+      FROM feed_sources)
+"""
+
+
+def _norm_sql(c: str) -> str:
+    return f"lower({_strip_sql(c)})"
+
+
+def _tiered_sql(target: str, source: str | None = None) -> str:
+    norm = _norm_sql
+    url, ident = norm("product_url"), norm(f'"{G.id_field(target)}"')
+    tier = f"CASE WHEN {url} <> '' THEN 1 WHEN {ident} <> '' THEN 2 ELSE 3 END"
+    key = (f"CASE WHEN {url} <> '' THEN {url} WHEN {ident} <> '' THEN {ident} "
+           f"ELSE CAST(to_json([{norm('brand')}, {norm('title')}]) AS VARCHAR) END")
+    return (f"SELECT *, {tier} AS tier, {key} AS dedupe_key FROM {source or 'w_' + target} "
+            f"JOIN s USING (sheet_name)")
+
+
+DEDUPE_TIERED_KEY_SQL = f"""
+WITH {_GRID_SQL}, {_wide_sql('sale')}, {_wide_sql('collection')}, {_STORES_SQL},
+k AS ({_tiered_sql('sale')} UNION ALL BY NAME {_tiered_sql('collection')}),
+r AS (SELECT tab, row_no, tier, dedupe_key,
+             row_number() OVER (PARTITION BY regexp_extract(tab, '_(sale|collection)_sheet$', 1),
+                                tier, dedupe_key ORDER BY store_rank, row_no) AS rn FROM k)
+SELECT tab, row_no, tier, dedupe_key FROM r WHERE rn = 1
+"""
+
+_COLLECTION_COLUMNS = ", ".join(f'"{f}"' for f in G.COLLECTION_FIELDS)
+COMBINE_COLLECTION_TABLES_SQL = f"""
+WITH {_GRID_SQL}, {_wide_sql('collection')}, {_STORES_SQL},
+nb AS (SELECT * FROM w_collection WHERE {' OR '.join(
+    f"{_strip_sql(chr(34) + f + chr(34))} <> ''" for f in G.COLLECTION_FIELDS)}),
+k AS ({_tiered_sql('collection', 'nb')}),
+r AS (SELECT *, row_number() OVER (PARTITION BY tier, dedupe_key
+                                   ORDER BY store_rank, row_no) AS rn FROM k)
+SELECT store, row_no, {_COLLECTION_COLUMNS} FROM r WHERE rn = 1
+"""
