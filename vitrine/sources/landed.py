@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REQUEST_KEY = ["run_id", "source_id", "url", "page"]
@@ -20,21 +20,24 @@ JSON_KINDS = ("feed", "search", "product_doc")
 
 def final_tries(responses: DataFrame, kinds: Iterable[str] | None = None,
                 runs: Iterable[str] | None = None) -> DataFrame:
-    """One row per request: its highest attempt, with ``tries`` the number of
-    distinct attempts landed. Filters on kind and run are applied before the
-    shuffle, and reach the Parquet scan."""
+    """One row per request: its highest attempt (ties to the highest
+    response_id), with ``tries`` the number of distinct attempts landed.
+
+    Filters on kind and run are applied before the shuffle and reach the
+    Parquet scan. The pick is an aggregation, so each task first reduces
+    its own retries and re-landed copies of a request (map-side), and a
+    request retried very often never gathers its tries in one task.
+    """
     df = responses
     if kinds is not None:
         df = df.where(F.col("kind").isin(*list(kinds)))
     if runs is not None:
         df = df.where(F.col("run_id").isin(*list(runs)))
-    order = Window.partitionBy(*REQUEST_KEY).orderBy(F.col("attempt").desc(),
-                                                     F.col("response_id").desc())
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (df.withColumn("tries", F.size(F.collect_set("attempt").over(whole)))
-              .withColumn("_rn", F.row_number().over(order))
-              .where(F.col("_rn") == 1)
-              .drop("_rn"))
+    rest = [c for c in df.columns if c not in REQUEST_KEY]
+    agg = df.groupBy(*REQUEST_KEY).agg(
+        F.max_by(F.struct(*rest), F.struct("attempt", "response_id")).alias("_final"),
+        F.size(F.collect_set("attempt")).alias("tries"))
+    return agg.select(*REQUEST_KEY, *[F.col(f"_final.{c}").alias(c) for c in rest], "tries")
 
 
 def with_doc(final: DataFrame) -> DataFrame:
