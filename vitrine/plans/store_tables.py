@@ -159,14 +159,22 @@ def multi_collection_sale(t: Tables, runs: Sequence[str] | None) -> DataFrame:
 # strict_list
 
 
+def _stores_of(failed_sources: DataFrame, t: Tables) -> DataFrame:
+    return (failed_sources.join(lookup_side(t.sources.select("source_id", "store")), "source_id")
+            .select("run_id", "store").distinct())
+
+
+def strict_list_failed_stores(t: Tables, runs: Sequence[str] | None) -> DataFrame:
+    """(run_id, store) of strict_list stores whose run failed: a failed or
+    unparsable page before the stop of any of their sources."""
+    return _stores_of(FeedScan(t, "strict_list", runs).failed_sources, t)
+
+
 def strict_list_rows(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """Sale and collection rows; a failed page before the stop of any of a
     store's sources fails that store's run (no rows)."""
     scan = FeedScan(t, "strict_list", runs)
-    failed_stores = (scan.failed_sources.join(
-        lookup_side(t.sources.select("source_id", "store")), "source_id")
-        .select("run_id", "store").distinct())
-    p = scan.products.join(failed_stores, ["run_id", "store"], "left_anti")
+    p = scan.products.join(_stores_of(scan.failed_sources, t), ["run_id", "store"], "left_anti")
     p = _first_per_feed_id(p, "key")
     prices, compares = pricing.distinct_lists(F.col("variants"))
     discount_text = pricing.single_price_discount(prices, compares)
@@ -325,15 +333,28 @@ def search_failures(pages: DataFrame, order: DataFrame) -> DataFrame:
     return first_bad.unionByName(broken).distinct()
 
 
+class SearchWalk:
+    """Search pages of search_api sources, the order each walk reads them,
+    and the (run, store) pairs whose walk met a failed page."""
+
+    def __init__(self, t: Tables, runs: Sequence[str] | None):
+        srcs = _profile_sources(t.sources, "search_api")
+        wanted = lookup_side(srcs.select("source_id"))
+        self.sources = srcs
+        self.pages = feeds.search_pages(t.responses, runs).join(wanted, "source_id", "left_semi")
+        self.order = feeds.walk_search_pages(self.pages)
+        self.failed_stores = _stores_of(search_failures(self.pages, self.order), t)
+
+
+def search_api_failed_stores(t: Tables, runs: Sequence[str] | None) -> DataFrame:
+    return SearchWalk(t, runs).failed_stores
+
+
 def search_api_rows(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """Sale and collection rows from walked search results; a failed page
     in any of a store's walks fails the store's run."""
-    srcs = _profile_sources(t.sources, "search_api")
-    wanted = lookup_side(srcs.select("source_id"))
-    pages = feeds.search_pages(t.responses, runs).join(wanted, "source_id", "left_semi")
-    order = feeds.walk_search_pages(pages)
-    fails = search_failures(pages, order).join(
-        lookup_side(srcs.select("source_id", "store")), "source_id").select("run_id", "store")
+    walk = SearchWalk(t, runs)
+    srcs, pages, order, fails = walk.sources, walk.pages, walk.order, walk.failed_stores
     items = (pages.join(order, ["run_id", "source_id", "page"])
                   .select("run_id", "store", "source_id", "url", "page", "page_seq",
                           F.posexplode(F.coalesce("results", F.array().cast("array<variant>")))
