@@ -81,18 +81,41 @@ def _profile_sources(sources: DataFrame, profile: str, target: str | None = None
 
 
 class FeedScan:
-    """Feed pages of one profile's sources: the products each walk reads and
-    the sources whose walk met a failed page before its stop."""
+    """Feed pages of every configured source: the products each walk reads
+    (with the source's profile and target) and the sources whose walk met a
+    failed page before its stop (with their profile).
 
-    def __init__(self, t: Tables, profile: str, runs: Sequence[str] | None,
-                 target: str | None = None):
-        srcs = _profile_sources(t.sources, profile, target)
-        wanted = lookup_side(srcs.select("source_id"))
-        pages = feeds.feed_pages(t.responses, runs).join(wanted, "source_id", "left_semi")
-        stops = feeds.page_stops(pages, srcs)
+    One scan serves every profile of a job: builders filter it by profile,
+    so the job's plan reads and shuffles the landed feed pages once.
+    """
+
+    def __init__(self, t: Tables, runs: Sequence[str] | None):
+        pages = feeds.feed_pages(t.responses, runs)
+        stops = feeds.page_stops(pages, t.sources)
         read = pages.join(stops, feeds.RUN_SOURCE).where(F.col("page") <= F.col("last_page"))
-        self.products = feeds.explode_products(read, srcs).drop("product")
-        self.failed_sources = stops.where("failed_before_stop").select(*feeds.RUN_SOURCE)
+        self.all_products = feeds.explode_products(read, t.sources).drop("product")
+        profiles = lookup_side(t.sources.select("source_id", "profile", "target"))
+        self.all_failed = (stops.where("failed_before_stop").select(*feeds.RUN_SOURCE)
+                                .join(profiles, "source_id"))
+
+    def products(self, profile: str, target: str | None = None) -> DataFrame:
+        p = self.all_products.where(F.col("profile") == profile)
+        return p if target is None else p.where(F.col("target") == target)
+
+    def failed_sources(self, profile: str) -> DataFrame:
+        return self.all_failed.where(F.col("profile") == profile).select(*feeds.RUN_SOURCE)
+
+
+def _memo(t: Tables, key, build):
+    plans = t.__dict__.setdefault("_plans", {})
+    if key not in plans:
+        plans[key] = build()
+    return plans[key]
+
+
+def feed_scan(t: Tables, runs: Sequence[str] | None) -> FeedScan:
+    """The job's one feed scan for these runs."""
+    return _memo(t, ("feed", None if runs is None else tuple(runs)), lambda: FeedScan(t, runs))
 
 
 def _first_per_feed_id(p: DataFrame, missing_rule: str) -> DataFrame:
@@ -127,8 +150,9 @@ def multi_collection_kept(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """Products each multi_collection source keeps: sources with a failed
     page before their stop drop out whole; sources filtered for availability
     drop sold-out products before the first-per-id pick."""
-    scan = FeedScan(t, "multi_collection", runs)
-    p = scan.products.join(scan.failed_sources, feeds.RUN_SOURCE, "left_anti")
+    scan = feed_scan(t, runs)
+    p = scan.products("multi_collection").join(scan.failed_sources("multi_collection"),
+                                               feeds.RUN_SOURCE, "left_anti")
     in_stock = stock.any_variant_truthy(F.col("variants"))
     filtered = F.col("source_url").contains("filter.v.availability=1")
     p = p.where(~filtered | in_stock)
@@ -167,14 +191,15 @@ def _stores_of(failed_sources: DataFrame, t: Tables) -> DataFrame:
 def strict_list_failed_stores(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """(run_id, store) of strict_list stores whose run failed: a failed or
     unparsable page before the stop of any of their sources."""
-    return _stores_of(FeedScan(t, "strict_list", runs).failed_sources, t)
+    return _stores_of(feed_scan(t, runs).failed_sources("strict_list"), t)
 
 
 def strict_list_rows(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """Sale and collection rows; a failed page before the stop of any of a
     store's sources fails that store's run (no rows)."""
-    scan = FeedScan(t, "strict_list", runs)
-    p = scan.products.join(_stores_of(scan.failed_sources, t), ["run_id", "store"], "left_anti")
+    scan = feed_scan(t, runs)
+    p = scan.products("strict_list").join(_stores_of(scan.failed_sources("strict_list"), t),
+                                          ["run_id", "store"], "left_anti")
     p = _first_per_feed_id(p, "key")
     prices, compares = pricing.distinct_lists(F.col("variants"))
     discount_text = pricing.single_price_discount(prices, compares)
@@ -217,8 +242,7 @@ def discovery_collection(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """Collection rows: pages up to the first empty one (a failed page ends
     the walk but keeps earlier pages), first per id with missing ids all
     kept, in-stock products only, lowest in-stock price, first per URL."""
-    scan = FeedScan(t, "discovery", runs, target="collection")
-    p = _first_per_feed_id(scan.products, "keep")
+    p = _first_per_feed_id(feed_scan(t, runs).products("discovery", "collection"), "keep")
     p = p.where(stock.any_variant_truthy(F.col("variants")))
     p = p.withColumn("product_url", urls.product_url_from_handle(F.col("base_url"),
                                                                  F.col("handle")))
@@ -295,8 +319,7 @@ def pinned_sale(t: Tables, runs: Sequence[str] | None) -> DataFrame:
 def pinned_collection(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """Collection rows: pages until a short or empty page, first per id,
     in-stock products (flag or quantity) at their lowest in-stock price."""
-    scan = FeedScan(t, "pinned_variant", runs, target="collection")
-    p = _first_per_feed_id(scan.products, "key")
+    p = _first_per_feed_id(feed_scan(t, runs).products("pinned_variant", "collection"), "key")
     p = p.where(stock.flag_or_quantity(F.col("variants")))
     price = pricing.min_available_price(F.col("variants"), stock.variant_in_stock_flag_or_qty)
     collection = F.coalesce(urls.collection_handle(F.col("source_url")), F.lit(""))
@@ -346,14 +369,20 @@ class SearchWalk:
         self.failed_stores = _stores_of(search_failures(self.pages, self.order), t)
 
 
+def search_walk(t: Tables, runs: Sequence[str] | None) -> SearchWalk:
+    """The job's one search walk for these runs."""
+    return _memo(t, ("search", None if runs is None else tuple(runs)),
+                 lambda: SearchWalk(t, runs))
+
+
 def search_api_failed_stores(t: Tables, runs: Sequence[str] | None) -> DataFrame:
-    return SearchWalk(t, runs).failed_stores
+    return search_walk(t, runs).failed_stores
 
 
 def search_api_rows(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """Sale and collection rows from walked search results; a failed page
     in any of a store's walks fails the store's run."""
-    walk = SearchWalk(t, runs)
+    walk = search_walk(t, runs)
     srcs, pages, order, fails = walk.sources, walk.pages, walk.order, walk.failed_stores
     items = (pages.join(order, ["run_id", "source_id", "page"])
                   .select("run_id", "store", "source_id", "url", "page", "page_seq",
