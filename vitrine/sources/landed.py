@@ -33,7 +33,9 @@ def final_tries(responses: DataFrame, kinds: Iterable[str] | None = None,
         df = df.where(F.col("kind").isin(*list(kinds)))
     if runs is not None:
         df = df.where(F.col("run_id").isin(*list(runs)))
-    rest = [c for c in df.columns if c not in REQUEST_KEY]
+    # landed_at never decides a final try and no job reads it from one, so
+    # it is left out and pruned from the scan.
+    rest = [c for c in df.columns if c not in REQUEST_KEY and c != "landed_at"]
     agg = df.groupBy(*REQUEST_KEY).agg(
         F.max_by(F.struct(*rest), F.struct("attempt", "response_id")).alias("_final"),
         F.size(F.collect_set("attempt")).alias("tries"))
