@@ -101,6 +101,16 @@ def combine_collection_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.drop("store_rank")
 
 
+def combine_sale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined sale table from all stores' stored sale tables, replaced
+    in full by a new version."""
+    t = Tables(spark, data_dir)
+    combined = combined_table(t, "sale")
+    root = work_dir(spark, "combined-sale")
+    sinks.write_snapshot_version(combined, root)
+    return sinks.read_latest(spark, root).drop("store_rank")
+
+
 def export_lines(grid: DataFrame, target: str) -> DataFrame:
     """(tab, line_no, cells): the header line 0 with the published names,
     then each data row's published cells in sheet order."""
@@ -233,13 +243,19 @@ r AS (SELECT tab, row_no, tier, dedupe_key,
 SELECT tab, row_no, tier, dedupe_key FROM r WHERE rn = 1
 """
 
-_COLLECTION_COLUMNS = ", ".join(f'"{f}"' for f in G.COLLECTION_FIELDS)
-COMBINE_COLLECTION_TABLES_SQL = f"""
-WITH {_GRID_SQL}, {_wide_sql('collection')}, {_STORES_SQL},
-nb AS (SELECT * FROM w_collection WHERE {' OR '.join(
-    f"{_strip_sql(chr(34) + f + chr(34))} <> ''" for f in G.COLLECTION_FIELDS)}),
-k AS ({_tiered_sql('collection', 'nb')}),
+def _combine_sql(target: str) -> str:
+    fields = G.fields_of(target)
+    columns = ", ".join(f'"{f}"' for f in fields)
+    not_blank = " OR ".join(f"{_strip_sql(chr(34) + f + chr(34))} <> ''" for f in fields)
+    return f"""
+WITH {_GRID_SQL}, {_wide_sql(target)}, {_STORES_SQL},
+nb AS (SELECT * FROM w_{target} WHERE {not_blank}),
+k AS ({_tiered_sql(target, 'nb')}),
 r AS (SELECT *, row_number() OVER (PARTITION BY tier, dedupe_key
                                    ORDER BY store_rank, row_no) AS rn FROM k)
-SELECT store, row_no, {_COLLECTION_COLUMNS} FROM r WHERE rn = 1
+SELECT store, row_no, {columns} FROM r WHERE rn = 1
 """
+
+
+COMBINE_COLLECTION_TABLES_SQL = _combine_sql("collection")
+COMBINE_SALE_TABLES_SQL = _combine_sql("sale")

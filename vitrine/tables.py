@@ -7,6 +7,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Catalyst's constraint propagation derives predicates from every filter and
+# join condition; over the wide string-cleaning expressions of these jobs it
+# costs far more optimizer time than it saves, and never prunes anything here.
+# Sessions that have not chosen a value get it switched off.
+SESSION_DEFAULTS = {"spark.sql.constraintPropagation.enabled": "false"}
+
+
+def tune_session(spark: SparkSession) -> None:
+    for key, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 class Tables:
     """Lazily opened landed tables under ``data_dir`` (``<name>.parquet``).
 
@@ -17,6 +30,7 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        tune_session(spark)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
