@@ -24,8 +24,13 @@ def distinct_values(values: Column, fold_case: bool, drop_placeholders: bool) ->
         v = F.filter(v, lambda x: ~F.lower(x).isin(*PLACEHOLDERS))
     if not fold_case:
         return F.array_distinct(v)
-    keys = F.transform(v, lambda x: F.lower(x))
-    return F.filter(v, lambda x, i: F.array_position(keys, F.lower(x)) == i + 1)
+    # Fold over (key, value) pairs built once, keeping a pair only when its
+    # key is new: each element is cleaned and lower-cased a single time.
+    pairs = F.transform(v, lambda x: F.struct(F.lower(x).alias("k"), x.alias("v")))
+    start = F.array().cast("array<struct<k:string,v:string>>")
+    kept = F.aggregate(pairs, start, lambda acc, p: F.when(
+        F.exists(acc, lambda a: a["k"] == p["k"]), acc).otherwise(F.concat(acc, F.array(p))))
+    return F.transform(kept, lambda p: p["v"])
 
 
 def _option_field(v: Column, position: Column) -> Column:

@@ -36,15 +36,21 @@ def extract_jsonld_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_links(responses: DataFrame, sources: DataFrame) -> DataFrame:
-    """Canonical product links of each usable search page, in order."""
-    sp = (landed.final_tries(responses, kinds=["search_page"])
-          .where(landed.is_ok() & F.col("body").isNotNull())
+    """Canonical product links of each usable search page, in order.
+
+    Every landed search page is parsed where it is read, before the final-try
+    shuffle, so the shuffle carries short link lists instead of HTML and
+    the parsing spreads over the scan's tasks. A re-landed copy is parsed
+    twice; failed tries have no body and cost nothing.
+    """
+    raw = (responses.where(F.col("kind") == "search_page")
+                    .withColumn("hrefs", pages.product_hrefs("body"))
+                    .drop("body"))
+    sp = (landed.final_tries(raw)
+          .where(landed.is_ok())
           .drop("store")
           .join(feeds.source_lookup(sources), "source_id"))
-    # The parsed hrefs are a column of their own: a Python UDF cannot sit
-    # inside the array lambdas that canonicalise and deduplicate them.
-    return (sp.withColumn("hrefs", pages.product_hrefs("body"))
-              .withColumn("links", pages.canonical_links(F.col("hrefs"), F.col("base_url"))))
+    return sp.withColumn("links", pages.canonical_links(F.col("hrefs"), F.col("base_url")))
 
 
 def extract_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
