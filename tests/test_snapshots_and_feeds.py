@@ -116,3 +116,16 @@ def test_final_try_stream_restarts_without_loss(spark, sample_dir, scratch):
 def test_final_tries_one_row_per_request(spark, sample_dir):
     df = crawl.final_tries(spark, sample_dir)
     assert df.count() == df.select(*landed.REQUEST_KEY).distinct().count()
+
+
+def test_search_walk_follows_pointers_and_stops_on_cycles(spark):
+    # page 1 points to 3, page 3 back to 1; page 2 is landed but never named
+    pages = spark.createDataFrame(
+        [("r", "s", 1, True, 5, 3), ("r", "s", 3, True, 5, 1), ("r", "s", 2, True, 5, 4),
+         ("r", "t", 1, True, 5, 2), ("r", "t", 2, True, 5, 3), ("r", "t", 3, True, 5, 4),
+         ("r", "t", 4, True, 0, 5), ("r", "t", 5, True, 5, 0)],
+        "run_id string, source_id string, page int, ok boolean, n_results int, next_page int")
+    got = sorted((r.source_id, r.page, r.page_seq)
+                 for r in feeds.walk_search_pages(pages).collect())
+    assert got == [("s", 1, 1), ("s", 3, 2),
+                   ("t", 1, 1), ("t", 2, 2), ("t", 3, 3), ("t", 4, 4)]

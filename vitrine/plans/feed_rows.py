@@ -16,7 +16,7 @@ from ..session import work_dir
 from ..sources import feeds, sinks
 from ..tables import Tables
 from . import refresh, store_tables as S
-from .pages import discovered_products
+from .pages import discovered_products, usable_cent_docs
 
 OUT = ["run_id", "source_id", "page", "pos", "product_id"]
 
@@ -86,10 +86,11 @@ def limited_products(t: Tables, n: int | None = 30, runs=None) -> DataFrame:
     if runs is not None:
         found = found.where(F.col("run_id").isin(*list(runs)))
     found = first_n(found, ["run_id", "store"], ["source_rank", "page", "seed_pos"], n)
-    docs = S.joined_product_docs(t.responses, t.sources).select(
-        "run_id", "product_url", "source_id", "product_id")
-    found = found.join(docs, ["run_id", "product_url", "source_id"], "left").select(
-        "run_id", "source_id", "page", F.col("seed_pos").alias("pos"), "product_id")
+    docs = usable_cent_docs(t.responses)
+    found = (found.withColumn("doc_url", F.concat("product_url", F.lit(".js")))
+                  .join(docs, ["run_id", "doc_url"], "left")
+                  .select("run_id", "source_id", "page", F.col("seed_pos").alias("pos"),
+                          "product_id"))
     return feed.select(*OUT).unionByName(search.select(*OUT)).unionByName(found)
 
 

@@ -121,8 +121,11 @@ def replay_runs(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     runs = [r[0] for r in t.responses.where(F.col("kind") == "feed")
             .join(stores, "store", "left_semi").select("run_id").distinct()
             .orderBy("run_id").collect()]
+    # Fresh rows of every run are built in one pass and written once; each
+    # run of the replay reads its own slice.
+    all_fresh = refresh.persist(spark, S.multi_collection_sale(t, None), "replay-fresh")
     for run in runs:
-        fresh = S.multi_collection_sale(t, [run]).select(
+        fresh = all_fresh.where(F.col("run_id") == run).select(
             "store", "id", "product_url",
             refresh.merge_key(F.col("id"), F.col("product_url")).alias("merge_key"),
             "sale_price", "original_price", "discount_percent", "is_available",

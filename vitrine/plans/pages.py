@@ -119,13 +119,19 @@ def joined_product_docs(responses: DataFrame, sources: DataFrame) -> DataFrame:
     """Discovered URLs with their landed .js document (final try, status 200,
     valid non-empty JSON); URLs without one drop out."""
     d = discovered_products(responses, sources)
-    docs = feeds.product_docs(responses).where(F.col("unit") == "cents") \
-        .where(F.to_json("doc") != "{}") \
-        .select("run_id", F.col("url").alias("doc_url"), "unit", *PRODUCT_COLUMN_NAMES)
+    docs = usable_cent_docs(responses, PRODUCT_COLUMN_NAMES)
     return (d.withColumn("doc_url", F.concat("product_url", F.lit(".js")))
              .join(docs, ["run_id", "doc_url"]))
 
 
+def usable_cent_docs(responses: DataFrame, columns=("product_id",)) -> DataFrame:
+    """Cent-priced product documents (final try, status 200, valid and
+    non-empty JSON), keyed by (run_id, doc_url)."""
+    docs = feeds.product_docs(responses).where(F.col("unit") == "cents") \
+        .where(F.to_json("doc") != "{}")
+    return docs.select("run_id", F.col("url").alias("doc_url"), "unit", *columns)
+
+
 def join_product_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     j = joined_product_docs(t.responses, t.sources)

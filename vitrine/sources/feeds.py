@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import loose as L
 from ..operators.joins import lookup_side
-from ..session import ensure_checkpoint_dir
+from ..session import work_dir
 from . import landed
 from .products import item_columns, product_columns
 
@@ -144,8 +144,12 @@ def walk_search_pages(pages: DataFrame, max_rounds: int = 40) -> DataFrame:
     Distances are found by pointer doubling: after round k every page within
     2**k steps of page 1 is known, and the jump table is squared. Each round
     is a join on (run, source, page), so a source with many pages is spread
-    over the cluster; the number of rounds is logarithmic in the walk length.
+    over the cluster. A walk is never longer than its source's number of
+    usable pages, so the number of rounds is fixed up front (one small
+    aggregate); every round's tables are written to the shared work folder
+    and read back, one job each, which also cuts the lineage.
     """
+    spark = pages.sparkSession
     key = ["run_id", "source_id", "page"]
     nodes = pages.where(F.col("ok")).select(*key, "n_results", "next_page")
     usable = nodes.select(F.col("run_id").alias("u_run"), F.col("source_id").alias("u_source"),
@@ -153,32 +157,32 @@ def walk_search_pages(pages: DataFrame, max_rounds: int = 40) -> DataFrame:
     follow = ((F.col("run_id") == F.col("u_run")) & (F.col("source_id") == F.col("u_source"))
               & (F.col("next_page") == F.col("succ"))
               & (F.col("n_results") > 0) & (F.col("next_page") != 0))
-    jump = nodes.join(usable, follow, "left").select(*key, "succ")
-    can_checkpoint = ensure_checkpoint_dir(pages.sparkSession)
+    longest = nodes.groupBy("run_id", "source_id").count().agg(F.max("count")).first()[0] or 0
+    rounds = min(max_rounds, max(1, int(longest).bit_length()))
+    root = work_dir(spark, "search-walk")
 
-    def settle(df):
-        return df.checkpoint() if can_checkpoint else df.cache()
+    def settle(df: DataFrame, name: str) -> DataFrame:
+        path = f"{root}/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
 
-    jump = settle(jump)
-    seen = settle(nodes.where(F.col("page") == 1).select(*key, F.lit(0).alias("seq")))
-    n_seen = seen.count()
+    jump = settle(nodes.join(usable, follow, "left").select(*key, "succ"), "jump-0")
+    seen = nodes.where(F.col("page") == 1).select(*key, F.lit(0).alias("seq"))
     step = 1
-    for _ in range(max_rounds):
+    for r in range(rounds):
         reached = (seen.join(jump, key)
                        .where(F.col("succ").isNotNull())
                        .select("run_id", "source_id", F.col("succ").alias("page"),
                                (F.col("seq") + step).alias("seq")))
-        grown = settle(seen.unionByName(reached).groupBy(*key).agg(F.min("seq").alias("seq")))
-        n_grown = grown.count()
-        seen = grown
-        if n_grown == n_seen:
-            break
-        n_seen = n_grown
-        j2 = jump.select("run_id", "source_id", F.col("page").alias("succ"),
-                         F.col("succ").alias("succ2"))
-        jump = settle(jump.join(j2, ["run_id", "source_id", "succ"], "left")
-                          .select("run_id", "source_id", "page", F.col("succ2").alias("succ")))
-        step *= 2
+        seen = settle(seen.unionByName(reached).groupBy(*key).agg(F.min("seq").alias("seq")),
+                      f"seen-{r}")
+        if r + 1 < rounds:
+            j2 = jump.select("run_id", "source_id", F.col("page").alias("succ"),
+                             F.col("succ").alias("succ2"))
+            jump = settle(jump.join(j2, ["run_id", "source_id", "succ"], "left")
+                              .select("run_id", "source_id", "page",
+                                      F.col("succ2").alias("succ")), f"jump-{r + 1}")
+            step *= 2
     return seen.select(*key, (F.col("seq") + 1).alias("page_seq"))
 
 
