@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,18 +50,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
         base = tempfile.mkdtemp(prefix="vitrine-")
         spark.conf.set("spark.checkpoint.dir", base)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> bool:
-    """Point RDD checkpoints at ``spark.checkpoint.dir`` when it is set.
-
-    Returns whether ``DataFrame.checkpoint()`` can be used.
-    """
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return True
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if base:
-        sc.setCheckpointDir(os.path.join(base, "rdd"))
-        return True
-    return False
