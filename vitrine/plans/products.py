@@ -217,3 +217,41 @@ def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("unit") == "cents", parse_cents(F.col("f.raw")))
          .otherwise(parse_units(F.col("f.raw"))).alias("amount"))
 
+
+
+# DuckDB SQL stating the price envelope over the landed feed pages: final try
+# per request, usable pages, every product's highest compare-at and lowest
+# price (units: commas removed, stripped, finite decimals only) and the
+# discount rounded as '%.2f' prints it.
+_WS_SQL = (r"[\s\x{{0b}}\x{{1c}}-\x{{1f}}\x{{85}}\x{{a0}}\x{{1680}}\x{{2000}}-\x{{200a}}"
+           r"\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}]")
+_STRIPPED_SQL = "regexp_replace(replace({x}, ',', ''), '^" + _WS_SQL + "+|" + _WS_SQL + "+$', '', 'g')"
+_UNIT_SQL = ("CASE WHEN regexp_matches(" + _STRIPPED_SQL + ", "
+             r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+             "THEN TRY_CAST(" + _STRIPPED_SQL + " AS DOUBLE) END")
+
+PRICE_ENVELOPE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM landed_responses WHERE kind = 'feed'),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, source_id, url, page
+                                   ORDER BY attempt DESC, response_id DESC) AS rn FROM d),
+f AS (SELECT run_id, source_id, page, json_extract(body, '$.products[*]') AS products
+      FROM r WHERE rn = 1 AND status = 200 AND json_valid(body)
+        AND json_type(body, '$.products') = 'ARRAY'),
+p AS (SELECT run_id, source_id, page, unnest(products) AS product,
+             generate_subscripts(products, 1) - 1 AS pos FROM f),
+v AS (SELECT run_id, source_id, page, pos,
+             coalesce(json_extract(product, '$.variants[*]'), []) AS variants FROM p),
+e AS (SELECT run_id, source_id, page, pos,
+             list_max(list_transform(variants, lambda x:
+                 {_UNIT_SQL.format(x="json_extract_string(x, '$.compare_at_price')")}))
+               AS original_price,
+             list_min(list_transform(variants, lambda x:
+                 {_UNIT_SQL.format(x="json_extract_string(x, '$.price')")}))
+               AS sale_price
+      FROM v)
+SELECT run_id, source_id, page, CAST(pos AS INTEGER) AS pos, original_price, sale_price,
+       CASE WHEN original_price > 0 AND sale_price IS NOT NULL
+            THEN CAST(printf('%.2f', (original_price - sale_price) / original_price * 100)
+                      AS DOUBLE) END AS discount_percent
+FROM e
+"""
