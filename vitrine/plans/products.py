@@ -255,3 +255,52 @@ SELECT run_id, source_id, page, CAST(pos AS INTEGER) AS pos, original_price, sal
                       AS DOUBLE) END AS discount_percent
 FROM e
 """
+
+
+_FEED_PRODUCTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM landed_responses WHERE kind = 'feed'),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, source_id, url, page
+                                   ORDER BY attempt DESC, response_id DESC) AS rn FROM d),
+f AS (SELECT run_id, source_id, page, json_extract(body, '$.products[*]') AS products
+      FROM r WHERE rn = 1 AND status = 200 AND json_valid(body)
+        AND json_type(body, '$.products') = 'ARRAY'),
+p AS (SELECT run_id, source_id, page, unnest(products) AS product,
+             generate_subscripts(products, 1) - 1 AS pos FROM f),
+v AS (SELECT run_id, source_id, page, CAST(pos AS INTEGER) AS pos,
+             coalesce(json_extract(product, '$.variants[*]'), []) AS variants FROM p)
+"""
+
+# Python truthiness of a variant's available value: true, a nonzero number,
+# non-empty text, a non-empty list or object.
+_TRUTHY_SQL = """(CASE json_type(x, '$.available')
+    WHEN 'BOOLEAN' THEN json_extract_string(x, '$.available') = 'true'
+    WHEN 'VARCHAR' THEN length(json_extract_string(x, '$.available')) > 0
+    WHEN 'BIGINT' THEN CAST(json_extract_string(x, '$.available') AS DOUBLE) <> 0
+    WHEN 'UBIGINT' THEN CAST(json_extract_string(x, '$.available') AS DOUBLE) <> 0
+    WHEN 'DOUBLE' THEN CAST(json_extract_string(x, '$.available') AS DOUBLE) <> 0
+    WHEN 'ARRAY' THEN json_array_length(x, '$.available') > 0
+    WHEN 'OBJECT' THEN CAST(json_extract(x, '$.available') AS VARCHAR) <> '{}'
+    ELSE false END)"""
+_STRICT_SQL = ("(json_type(x, '$.available') = 'BOOLEAN' "
+               "AND json_extract_string(x, '$.available') = 'true')")
+
+# DuckDB SQL stating the lowest truthy-available price, else the lowest price.
+PRICE_MIN_AVAILABLE_SQL = _FEED_PRODUCTS_SQL + f"""
+SELECT run_id, source_id, page, pos,
+       coalesce(list_min(list_transform(list_filter(variants, lambda x: {_TRUTHY_SQL}),
+                                        lambda x: {_UNIT_SQL.format(x="json_extract_string(x, '$.price')")})),
+                list_min(list_transform(variants,
+                                        lambda x: {_UNIT_SQL.format(x="json_extract_string(x, '$.price')")})))
+         AS price
+FROM v
+"""
+
+# DuckDB SQL stating stock from variants, strictly and loosely.
+STOCK_ANY_VARIANT_SQL = _FEED_PRODUCTS_SQL + f"""
+SELECT run_id, source_id, page, pos,
+       coalesce(list_bool_or(list_transform(variants, lambda x: {_STRICT_SQL})), false)
+         AS in_stock_strict,
+       coalesce(list_bool_or(list_transform(variants, lambda x: {_TRUTHY_SQL})), false)
+         AS in_stock_truthy
+FROM v
+"""
