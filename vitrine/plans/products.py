@@ -266,7 +266,7 @@ f AS (SELECT run_id, source_id, page, json_extract(body, '$.products[*]') AS pro
         AND json_type(body, '$.products') = 'ARRAY'),
 p AS (SELECT run_id, source_id, page, unnest(products) AS product,
              generate_subscripts(products, 1) - 1 AS pos FROM f),
-v AS (SELECT run_id, source_id, page, CAST(pos AS INTEGER) AS pos,
+v AS (SELECT run_id, source_id, page, CAST(pos AS INTEGER) AS pos, product,
              coalesce(json_extract(product, '$.variants[*]'), []) AS variants FROM p)
 """
 
@@ -304,3 +304,34 @@ SELECT run_id, source_id, page, pos,
          AS in_stock_truthy
 FROM v
 """
+
+# A variant is in stock when available is JSON true or its quantity (a JSON
+# number, or text holding a plain number) is above 0.
+_QTY_SQL = ("(CASE WHEN json_type(x, '$.inventory_quantity') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            "THEN CAST(json_extract_string(x, '$.inventory_quantity') AS DOUBLE) "
+            "WHEN json_type(x, '$.inventory_quantity') = 'VARCHAR' AND regexp_matches("
+            "regexp_replace(json_extract_string(x, '$.inventory_quantity'), '^" + _WS_SQL.format()
+            + "+|" + _WS_SQL.format() + "+$', '', 'g'), "
+            r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+            "THEN TRY_CAST(regexp_replace(json_extract_string(x, '$.inventory_quantity'), '^"
+            + _WS_SQL.format() + "+|" + _WS_SQL.format() + "+$', '', 'g') AS DOUBLE) END)")
+_FLAG_OR_QTY_SQL = f"({_STRICT_SQL} OR coalesce({_QTY_SQL} > 0, false))"
+
+# DuckDB SQL stating stock from a variant flag or positive quantity.
+STOCK_FLAG_OR_QUANTITY_SQL = _FEED_PRODUCTS_SQL + f"""
+SELECT run_id, source_id, page, pos,
+       coalesce(list_bool_or(list_transform(variants, lambda x: {_FLAG_OR_QTY_SQL})), false)
+         AS in_stock
+FROM v
+"""
+
+# DuckDB SQL stating stock where a product-level available key, when present
+# (JSON null included), decides by its truthiness.
+STOCK_PRODUCT_OVERRIDE_SQL = _FEED_PRODUCTS_SQL + f"""
+SELECT run_id, source_id, page, pos,
+       CASE WHEN json_type(product, '$.available') IS NOT NULL
+            THEN {_TRUTHY_SQL.replace("(x,", "(product,")}
+            ELSE coalesce(list_bool_or(list_transform(variants, lambda x: {_FLAG_OR_QTY_SQL})),
+                          false) END AS in_stock
+FROM v
+"""
