@@ -146,3 +146,31 @@ SELECT a.url, ok.url IS NOT NULL AS succeeded, ok.download_id AS first_ok_downlo
        CAST(ok.bytes AS BIGINT) AS bytes, CAST(a.attempts AS BIGINT) AS attempts
 FROM a LEFT JOIN ok ON ok.url = a.url AND ok.rn = 1
 """
+
+CRAWL_HEALTH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM landed_responses),
+t AS (SELECT run_id, source_id, url, page, count(DISTINCT attempt) AS tries
+      FROM d GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, source_id, url, page
+                                   ORDER BY attempt DESC, response_id DESC) AS rn FROM d),
+f AS (SELECT r.*, t.tries FROM r JOIN t USING (run_id, source_id, url, page) WHERE rn = 1),
+req AS (SELECT store, run_id, count(*) AS requests,
+               count(*) FILTER (WHERE tries > 1) AS retried,
+               count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failed,
+               count(*) FILTER (WHERE status = 200 AND kind IN ('feed', 'search', 'product_doc')
+                                AND NOT coalesce(json_valid(body), false)) AS bad_json
+        FROM f GROUP BY ALL),
+runs AS (SELECT run_id, lead(run_id) OVER (ORDER BY run_id) AS next_run
+         FROM (SELECT DISTINCT run_id FROM landed_responses)),
+cal AS (SELECT run_id, epoch_us(strptime(substr(next_run, 5, 8) || ' 06:00', '%Y%m%d %H:%M'))
+               AS next_at FROM runs),
+dd AS (SELECT DISTINCT ON (response_id) store, run_id, response_id, epoch_us(landed_at) AS landed
+       FROM landed_responses ORDER BY response_id),
+late AS (SELECT store, run_id, count(*) AS distinct_rows,
+                count(*) FILTER (WHERE landed > next_at) AS late_rows
+         FROM dd JOIN cal USING (run_id) GROUP BY ALL),
+lr AS (SELECT store, run_id, count(*) AS landed_rows FROM landed_responses GROUP BY ALL)
+SELECT req.store, req.run_id, requests, retried, failed, bad_json,
+       landed_rows - distinct_rows AS duplicate_rows, coalesce(late_rows, 0) AS late_rows
+FROM req LEFT JOIN lr USING (store, run_id) LEFT JOIN late USING (store, run_id)
+"""
