@@ -13,7 +13,7 @@ from ..operators.joins import lookup_side
 from ..session import work_dir
 from ..sources import feeds, sinks
 from ..tables import Tables
-from . import refresh, store_tables as S
+from . import products, refresh, store_tables as S
 
 
 def _multi_stores(t: Tables) -> DataFrame:
@@ -152,3 +152,23 @@ def replay_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return final.select("store", F.coalesce("id", F.lit("")).alias("id"), "sale_price",
                         "original_price", "discount_percent", "is_available", "last_fresh_run",
                         "generation")
+
+
+# DuckDB SQL stating the price changes: per store and stripped product id, the
+# lowest parsable price over the product's usable feed rows of each run, and
+# the runs where it differs from the product's previous run.
+PRODUCT_PRICE_CHANGES_SQL = products._FEED_PRODUCTS_SQL + f"""
+, ids AS (SELECT store, run_id,
+                 regexp_replace(json_extract_string(product, '$.id'),
+                                '^{products._WS_SQL.format()}+|{products._WS_SQL.format()}+$',
+                                '', 'g') AS product_id,
+                 list_min(list_transform(variants, lambda x: {products._UNIT_SQL.format(
+                     x="json_extract_string(x, '$.price')")})) AS sale
+          FROM v),
+per_run AS (SELECT store, product_id, run_id, min(sale) AS price FROM ids
+            WHERE product_id IS NOT NULL AND product_id <> '' GROUP BY ALL),
+c AS (SELECT *, lag(run_id) OVER w AS previous_run_id, lag(price) OVER w AS previous_price
+      FROM per_run WINDOW w AS (PARTITION BY store, product_id ORDER BY run_id))
+SELECT store, product_id, run_id, previous_run_id, previous_price, price FROM c
+WHERE previous_run_id IS NOT NULL AND price IS DISTINCT FROM previous_price
+"""

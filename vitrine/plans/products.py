@@ -261,12 +261,12 @@ _FEED_PRODUCTS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM landed_responses WHERE kind = 'feed'),
 r AS (SELECT *, row_number() OVER (PARTITION BY run_id, source_id, url, page
                                    ORDER BY attempt DESC, response_id DESC) AS rn FROM d),
-f AS (SELECT run_id, source_id, page, json_extract(body, '$.products[*]') AS products
+f AS (SELECT store, run_id, source_id, page, json_extract(body, '$.products[*]') AS products
       FROM r WHERE rn = 1 AND status = 200 AND json_valid(body)
         AND json_type(body, '$.products') = 'ARRAY'),
-p AS (SELECT run_id, source_id, page, unnest(products) AS product,
+p AS (SELECT store, run_id, source_id, page, unnest(products) AS product,
              generate_subscripts(products, 1) - 1 AS pos FROM f),
-v AS (SELECT run_id, source_id, page, CAST(pos AS INTEGER) AS pos, product,
+v AS (SELECT store, run_id, source_id, page, CAST(pos AS INTEGER) AS pos, product,
              coalesce(json_extract(product, '$.variants[*]'), []) AS variants FROM p)
 """
 

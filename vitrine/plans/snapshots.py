@@ -259,3 +259,17 @@ SELECT store, row_no, {columns} FROM r WHERE rn = 1
 
 COMBINE_COLLECTION_TABLES_SQL = _combine_sql("collection")
 COMBINE_SALE_TABLES_SQL = _combine_sql("sale")
+
+
+def _export_sql(target: str) -> str:
+    names = ", ".join(f"'{f}'" for f in G.fields_of(target))
+    cells = ", ".join(f'"{f}"' for f in G.fields_of(target))
+    return (f"SELECT DISTINCT tab, 0 AS line_no, [{names}] AS cells FROM g "
+            f"WHERE regexp_extract(tab, '^(.*)_(sale|collection)_sheet$', 2) = '{target}' "
+            f"UNION ALL SELECT tab, row_no AS line_no, [{cells}] AS cells FROM w_{target}")
+
+
+EXPORT_STORE_TABLES_SQL = f"""
+WITH {_GRID_SQL}, {_wide_sql('sale')}, {_wide_sql('collection')}
+{_export_sql('sale')} UNION ALL {_export_sql('collection')}
+"""
