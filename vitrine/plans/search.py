@@ -93,3 +93,58 @@ def enrich_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     it = feeds.usable_search_items(t.responses, t.sources)
     return enriched_descriptions(it, t.responses).select(*KEY, "description")
+
+
+# DuckDB SQL over the items of usable search pages (final try, status 200,
+# valid JSON), one row per (run_id, source_id, page, pos).
+_WS_SQL = (r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+           r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+
+
+def _plain_sql(x: str) -> str:
+    ok = f"regexp_matches({_strip_sql(x)}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')"
+    return f"CASE WHEN {ok} THEN TRY_CAST({_strip_sql(x)} AS DOUBLE) END"
+
+
+_SEARCH_ITEMS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM landed_responses WHERE kind = 'search'),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, source_id, url, page
+                                   ORDER BY attempt DESC, response_id DESC) AS rn FROM d),
+f AS (SELECT run_id, source_id, page,
+             CASE WHEN json_type(body, '$.results') = 'ARRAY'
+                  THEN json_extract(body, '$.results[*]') ELSE [] END AS results
+      FROM r WHERE rn = 1 AND status = 200 AND json_valid(body)),
+i AS (SELECT run_id, source_id, page, unnest(results) AS item,
+             CAST(generate_subscripts(results, 1) - 1 AS INTEGER) AS pos FROM f)
+"""
+
+# Discount from msrp and price texts (no comma removal), only when msrp is
+# above 0 and above the price, rounded as '%.2f' prints it.
+DISCOUNT_FROM_MSRP_SQL = _SEARCH_ITEMS_SQL + f"""
+, m AS (SELECT run_id, source_id, page, pos,
+               {_plain_sql("json_extract_string(item, '$.msrp')")} AS msrp,
+               {_plain_sql("json_extract_string(item, '$.price')")} AS price FROM i)
+SELECT run_id, source_id, page, pos,
+       CASE WHEN msrp > 0 AND msrp > price
+            THEN CAST(printf('%.2f', (msrp - price) / msrp * 100) AS DOUBLE) END
+         AS discount_percent
+FROM m
+"""
+
+# Image and product links made absolute against the source's store origin.
+ABSOLUTIZE_URLS_SQL = _SEARCH_ITEMS_SQL + f"""
+, u AS (SELECT i.run_id, i.source_id, i.page, i.pos, s.base_url,
+               coalesce({_strip_sql("json_extract_string(item, '$.imageUrl')")}, '') AS img,
+               coalesce({_strip_sql("json_extract_string(item, '$.url')")}, '') AS prod
+        FROM i JOIN feed_sources s USING (source_id))
+SELECT run_id, source_id, page, pos,
+       CASE WHEN starts_with(img, '//') THEN 'https:' || img
+            WHEN starts_with(img, '/') THEN base_url || img ELSE img END AS image_url,
+       CASE WHEN prod = '' THEN prod WHEN starts_with(prod, 'http') THEN prod
+            ELSE base_url || prod END AS product_url
+FROM u
+"""
