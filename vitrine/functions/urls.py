@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .binding import let
 from .text import is_blank, strip
 
 # scheme, netloc, path, query, fragment; the same split as urllib's urlparse
@@ -120,25 +121,31 @@ def set_param(u: Column, key: str = "width", value: str = "400") -> Column:
     """Replace a query parameter in place or append it. Repeated keys collapse
     to their last value at their first position; blank values and the
     fragment are kept; the query is re-encoded."""
-    pairs = query_pairs(query(u))
-    keys = F.array_distinct(F.transform(pairs, lambda p: p["k"]))
-    merged = F.transform(keys, lambda k: F.struct(
-        k.alias("k"),
-        F.when(k == key, F.lit(value)).otherwise(
-            F.element_at(F.filter(pairs, lambda p: p["k"] == k), -1)["v"]).alias("v")))
-    merged = F.when(F.array_contains(keys, key), merged).otherwise(
-        F.array_append(merged, F.struct(F.lit(key).alias("k"), F.lit(value).alias("v"))))
-    q = F.array_join(F.transform(merged, lambda p: F.concat(
-        form_encode(p["k"]), F.lit("="), form_encode(p["v"]))), "&")
-    n = netloc(u)
-    s = scheme(u)
-    f = fragment(u)
-    head = F.concat(F.when(s != "", F.concat(s, F.lit(":"))).otherwise(F.lit("")),
-                    F.when(n != "", F.concat(F.lit("//"), n)).otherwise(F.lit("")),
-                    path(u))
-    out = F.concat(head, F.lit("?"), q,
-                   F.when(f != "", F.concat(F.lit("#"), f)).otherwise(F.lit("")))
-    return F.when(is_blank(u), u).otherwise(out)
+    def with_url(u: Column) -> Column:
+        def with_pairs(pairs: Column) -> Column:
+            def with_keys(keys: Column) -> Column:
+                merged = F.transform(keys, lambda k: F.struct(
+                    k.alias("k"),
+                    F.when(k == key, F.lit(value)).otherwise(
+                        F.element_at(F.filter(pairs, lambda p: p["k"] == k), -1)["v"])
+                     .alias("v")))
+                merged = F.when(F.array_contains(keys, key), merged).otherwise(
+                    F.array_append(merged, F.struct(F.lit(key).alias("k"),
+                                                    F.lit(value).alias("v"))))
+                return F.array_join(F.transform(merged, lambda p: F.concat(
+                    form_encode(p["k"]), F.lit("="), form_encode(p["v"]))), "&")
+            return let(F.array_distinct(F.transform(pairs, lambda p: p["k"])), with_keys)
+        q = let(query_pairs(query(u)), with_pairs)
+        n = netloc(u)
+        s = scheme(u)
+        f = fragment(u)
+        head = F.concat(F.when(s != "", F.concat(s, F.lit(":"))).otherwise(F.lit("")),
+                        F.when(n != "", F.concat(F.lit("//"), n)).otherwise(F.lit("")),
+                        path(u))
+        out = F.concat(head, F.lit("?"), q,
+                       F.when(f != "", F.concat(F.lit("#"), f)).otherwise(F.lit("")))
+        return F.when(is_blank(u), u).otherwise(out)
+    return let(u, with_url)
 
 
 def collection_handle(u: Column) -> Column:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ..functions.binding import let
 from ..functions.money import parse_cents, parse_plain, parse_units, percent_off, two_decimals
 from ..functions.text import strip
 
@@ -36,8 +37,8 @@ def envelope(variants: Column) -> tuple[Column, Column, Column]:
     zero or negative."""
     original = _max(F.transform(variants, lambda v: parse_units(v["compare_at_price"])))
     sale = _min(F.transform(variants, lambda v: parse_units(v["price"])))
-    pct = F.when(original.isNotNull() & sale.isNotNull() & (original > 0),
-                 percent_off(original, sale))
+    pct = let(F.struct(original.alias("o"), sale.alias("s")), lambda b: F.when(
+        b["o"].isNotNull() & b["s"].isNotNull() & (b["o"] > 0), percent_off(b["o"], b["s"])))
     return original, sale, pct
 
 
@@ -50,9 +51,13 @@ def markdown_pairs(variants: Column) -> tuple[Column, Column, Column]:
         parse_cents(v["price"]).alias("p"),
         parse_cents(v["compare_at_price"]).alias("c")))
     marked = F.filter(pairs, lambda x: x["ok"] & (x["c"] > x["p"]))
-    original = F.array_max(F.transform(marked, lambda x: x["c"]))
-    sale = F.array_min(F.transform(marked, lambda x: x["p"]))
-    return original, sale, F.when(original.isNotNull(), percent_off(original, sale))
+    both = let(marked, lambda m: F.struct(
+        F.array_max(F.transform(m, lambda x: x["c"])).alias("o"),
+        F.array_min(F.transform(m, lambda x: x["p"])).alias("s")))
+    bound = let(both, lambda b: F.struct(
+        b["o"].alias("o"), b["s"].alias("s"),
+        F.when(b["o"].isNotNull(), percent_off(b["o"], b["s"])).alias("d")))
+    return bound["o"], bound["s"], bound["d"]
 
 
 def has_markdown(variants: Column, cents: bool = False) -> Column:
@@ -71,18 +76,20 @@ def selected_or_envelope(variants: Column, wanted_id: Column) -> tuple[Column, C
     """With a selected variant: its price, and its compare-at or the price
     when missing (0 stays 0). Without: lowest price and highest compare-at
     above 0, else the price. Discount only when marked down, else 0."""
-    sel = selected_variant(variants, wanted_id)
-    sel_sale = parse_units(sel["price"])
-    sel_orig = F.coalesce(parse_units(sel["compare_at_price"]), sel_sale)
-    env_sale = _min(F.transform(variants, lambda v: parse_units(v["price"])))
-    positive = F.filter(F.transform(variants, lambda v: parse_units(v["compare_at_price"])),
-                        lambda x: x > 0)
-    env_orig = F.coalesce(F.array_max(positive), env_sale)
-    has_sel = sel.isNotNull()
-    sale = F.when(has_sel, sel_sale).otherwise(env_sale)
-    original = F.when(has_sel, sel_orig).otherwise(env_orig)
-    pct = F.when(original > sale, percent_off(original, sale)).otherwise(F.lit(0.0))
-    return original, sale, pct
+    def priced(sel: Column) -> Column:
+        sel_sale = parse_units(sel["price"])
+        env_sale = _min(F.transform(variants, lambda v: parse_units(v["price"])))
+        positive = F.filter(F.transform(variants, lambda v: parse_units(v["compare_at_price"])),
+                            lambda x: x > 0)
+        has_sel = sel.isNotNull()
+        return let(F.struct(
+            F.when(has_sel, sel_sale).otherwise(env_sale).alias("s"),
+            F.when(has_sel, F.coalesce(parse_units(sel["compare_at_price"]), sel_sale))
+             .otherwise(F.coalesce(F.array_max(positive), env_sale)).alias("o")),
+            lambda b: F.struct(b["o"].alias("o"), b["s"].alias("s"), F.when(
+                b["o"] > b["s"], percent_off(b["o"], b["s"])).otherwise(F.lit(0.0)).alias("d")))
+    bound = let(selected_variant(variants, wanted_id), priced)
+    return bound["o"], bound["s"], bound["d"]
 
 
 def distinct_strings(values: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ..functions.binding import let
 from ..functions.loose import parse_number
 from ..functions.text import strip
 from .stock import variant_in_stock_flag_or_qty
@@ -52,15 +53,19 @@ def available_else_declared(options: Column, variants: Column) -> Column:
     of all such options. Case-folded, placeholders dropped, pipe-joined."""
     sized = _named(options, ("size", "sizes"))
     positioned = F.filter(sized, lambda o: _int_position(o).isin(1, 2, 3))
-    pos = _int_position(F.try_element_at(positioned, F.lit(1)))
-    avail = F.transform(F.filter(variants, lambda v: v["avail_true"]),
-                        lambda v: _option_field(v, pos))
-    from_variants = F.when(pos.isNotNull(), distinct_values(avail, True, True)) \
-        .otherwise(F.array().cast("array<string>"))
-    declared = distinct_values(F.flatten(F.transform(positioned, lambda o: o["values"])),
-                               True, True)
-    chosen = F.when(F.size(from_variants) > 0, from_variants).otherwise(declared)
-    return F.array_join(chosen, PIPE)
+
+    def with_options(pos_opts: Column) -> Column:
+        def with_position(pos: Column) -> Column:
+            avail = F.transform(F.filter(variants, lambda v: v["avail_true"]),
+                                lambda v: _option_field(v, pos))
+            from_variants = F.when(pos.isNotNull(), distinct_values(avail, True, True)) \
+                .otherwise(F.array().cast("array<string>"))
+            declared = distinct_values(
+                F.flatten(F.transform(pos_opts, lambda o: o["values"])), True, True)
+            return let(from_variants, lambda fv: F.array_join(
+                F.when(F.size(fv) > 0, fv).otherwise(declared), PIPE))
+        return let(_int_position(F.try_element_at(pos_opts, F.lit(1))), with_position)
+    return let(positioned, with_options)
 
 
 def from_titles(titles: Column) -> Column:
@@ -74,9 +79,9 @@ def declared_folded(options: Column, variants: Column) -> Column:
     option1; case-folded, placeholders kept, comma-joined."""
     declared = F.filter(F.flatten(F.transform(_named(options, ("size",)), lambda o: o["values"])),
                         lambda x: F.coalesce(strip(x) != "", F.lit(False)))
-    values = F.when(F.size(declared) > 0, declared).otherwise(
-        F.transform(variants, lambda v: v["option1"]))
-    return F.array_join(distinct_values(values, True, False), COMMA)
+    return let(declared, lambda d: F.array_join(distinct_values(
+        F.when(F.size(d) > 0, d).otherwise(F.transform(variants, lambda v: v["option1"])),
+        True, False), COMMA))
 
 
 def declared_exact(options: Column, variants: Column) -> Column:
@@ -85,8 +90,8 @@ def declared_exact(options: Column, variants: Column) -> Column:
     declared = F.flatten(F.transform(_named(options, ("size",)), lambda o: o["values"]))
     fallback = F.filter(F.transform(variants, lambda v: v["option1"]),
                         lambda x: ~F.coalesce(F.lower(strip(x)).isin(*PLACEHOLDERS), F.lit(False)))
-    values = F.when(F.size(declared) > 0, declared).otherwise(fallback)
-    return F.array_join(distinct_values(values, False, False), PIPE)
+    return let(declared, lambda d: F.array_join(distinct_values(
+        F.when(F.size(d) > 0, d).otherwise(fallback), False, False), PIPE))
 
 
 def by_position(options: Column, variants: Column, only_available: bool = True) -> Column:
@@ -94,7 +99,7 @@ def by_position(options: Column, variants: Column, only_available: bool = True)
     option1, over in-stock variants (flag or quantity); exact case,
     placeholders dropped, comma-joined. No fallback to declared values."""
     first = F.try_element_at(_named(options, ("size",)), F.lit(1))
-    pos = F.coalesce(_int_position(first), F.lit(1))
     chosen = F.filter(variants, variant_in_stock_flag_or_qty) if only_available else variants
-    return F.array_join(
-        distinct_values(F.transform(chosen, lambda v: _option_field(v, pos)), False, True), COMMA)
+    return let(F.coalesce(_int_position(first), F.lit(1)), lambda pos: F.array_join(
+        distinct_values(F.transform(chosen, lambda v: _option_field(v, pos)), False, True),
+        COMMA))

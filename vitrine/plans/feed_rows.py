@@ -23,7 +23,7 @@ OUT = ["run_id", "source_id", "page", "pos", "product_id"]
 
 def _feed_products(t: Tables, profiles: Sequence[str], runs=None) -> DataFrame:
     """Products on the pages each feed walk reads, for the given profiles."""
-    parts = [S.feed_scan(t, runs).products(p) for p in profiles]
+    parts = [S.feed_scan(t, runs, p).products for p in profiles]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

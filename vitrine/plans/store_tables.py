@@ -31,6 +31,7 @@ from ..operators import dedupe, pricing, sizes, stock, style
 from ..operators.joins import lookup_side
 from ..sources import feeds, landed
 from ..sources.embedded import embedded_variants
+from ..session import work_dir
 from ..tables import Tables
 from .configuration import source_label
 from .documents import pinned_documents
@@ -81,29 +82,38 @@ def _profile_sources(sources: DataFrame, profile: str, target: str | None = None
 
 
 class FeedScan:
-    """Feed pages of every configured source: the products each walk reads
-    (with the source's profile and target) and the sources whose walk met a
-    failed page before its stop (with their profile).
-
-    One scan serves every profile of a job: builders filter it by profile,
-    so the job's plan reads and shuffles the landed feed pages once.
+    """Feed pages of one profile's sources (one target, when given): the
+    products each walk reads and the sources whose walk met a failed page
+    before its stop.
+
+    The semi join to the profile's sources sits above the final-try
+    aggregation, which every profile's scan shares, so a job building several
+    profiles shuffles the landed feed pages once, and each profile parses
+    only its own pages.
     """
 
-    def __init__(self, t: Tables, runs: Sequence[str] | None):
-        pages = feeds.feed_pages(t.responses, runs)
-        stops = feeds.page_stops(pages, t.sources)
+    def __init__(self, t: Tables, runs: Sequence[str] | None, profile: str,
+                 target: str | None = None):
+        srcs = _profile_sources(t.sources, profile, target)
+        wanted = lookup_side(srcs.select("source_id"))
+        pages = feeds.feed_pages(t.responses, runs).join(wanted, "source_id", "left_semi")
+        stops = feeds.page_stops(pages, srcs)
         read = pages.join(stops, feeds.RUN_SOURCE).where(F.col("page") <= F.col("last_page"))
-        self.all_products = feeds.explode_products(read, t.sources).drop("product")
-        profiles = lookup_side(t.sources.select("source_id", "profile", "target"))
-        self.all_failed = (stops.where("failed_before_stop").select(*feeds.RUN_SOURCE)
-                                .join(profiles, "source_id"))
+        # The typed products are written once to the shared work folder and
+        # read back: every builder and table of the job reuses them, JSON is
+        # parsed once, and the plans downstream start from a plain scan.
+        typed = feeds.explode_products(read, srcs).drop("product")
+        self.products = persist_table(t.spark, typed, f"{profile}-products")
+        self.failed_sources = persist_table(
+            t.spark, stops.where("failed_before_stop").select(*feeds.RUN_SOURCE),
+            f"{profile}-failed-sources")
 
-    def products(self, profile: str, target: str | None = None) -> DataFrame:
-        p = self.all_products.where(F.col("profile") == profile)
-        return p if target is None else p.where(F.col("target") == target)
 
-    def failed_sources(self, profile: str) -> DataFrame:
-        return self.all_failed.where(F.col("profile") == profile).select(*feeds.RUN_SOURCE)
+def persist_table(spark, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared work folder and read it back."""
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _memo(t: Tables, key, build):
@@ -113,9 +123,11 @@ def _memo(t: Tables, key, build):
     return plans[key]
 
 
-def feed_scan(t: Tables, runs: Sequence[str] | None) -> FeedScan:
-    """The job's one feed scan for these runs."""
-    return _memo(t, ("feed", None if runs is None else tuple(runs)), lambda: FeedScan(t, runs))
+def feed_scan(t: Tables, runs: Sequence[str] | None, profile: str,
+              target: str | None = None) -> FeedScan:
+    """The job's feed scan of a profile (and target) for these runs."""
+    key = ("feed", None if runs is None else tuple(runs), profile, target)
+    return _memo(t, key, lambda: FeedScan(t, runs, profile, target))
 
 
 def _first_per_feed_id(p: DataFrame, missing_rule: str) -> DataFrame:
@@ -150,9 +162,8 @@ def multi_collection_kept(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """Products each multi_collection source keeps: sources with a failed
     page before their stop drop out whole; sources filtered for availability
     drop sold-out products before the first-per-id pick."""
-    scan = feed_scan(t, runs)
-    p = scan.products("multi_collection").join(scan.failed_sources("multi_collection"),
-                                               feeds.RUN_SOURCE, "left_anti")
+    scan = feed_scan(t, runs, "multi_collection")
+    p = scan.products.join(scan.failed_sources, feeds.RUN_SOURCE, "left_anti")
     in_stock = stock.any_variant_truthy(F.col("variants"))
     filtered = F.col("source_url").contains("filter.v.availability=1")
     p = p.where(~filtered | in_stock)
@@ -191,15 +202,14 @@ def _stores_of(failed_sources: DataFrame, t: Tables) -> DataFrame:
 def strict_list_failed_stores(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """(run_id, store) of strict_list stores whose run failed: a failed or
     unparsable page before the stop of any of their sources."""
-    return _stores_of(feed_scan(t, runs).failed_sources("strict_list"), t)
+    return _stores_of(feed_scan(t, runs, "strict_list").failed_sources, t)
 
 
 def strict_list_rows(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """Sale and collection rows; a failed page before the stop of any of a
     store's sources fails that store's run (no rows)."""
-    scan = feed_scan(t, runs)
-    p = scan.products("strict_list").join(_stores_of(scan.failed_sources("strict_list"), t),
-                                          ["run_id", "store"], "left_anti")
+    scan = feed_scan(t, runs, "strict_list")
+    p = scan.products.join(_stores_of(scan.failed_sources, t), ["run_id", "store"], "left_anti")
     p = _first_per_feed_id(p, "key")
     prices, compares = pricing.distinct_lists(F.col("variants"))
     discount_text = pricing.single_price_discount(prices, compares)
@@ -242,7 +252,7 @@ def discovery_collection(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """Collection rows: pages up to the first empty one (a failed page ends
     the walk but keeps earlier pages), first per id with missing ids all
     kept, in-stock products only, lowest in-stock price, first per URL."""
-    p = _first_per_feed_id(feed_scan(t, runs).products("discovery", "collection"), "keep")
+    p = _first_per_feed_id(feed_scan(t, runs, "discovery", "collection").products, "keep")
     p = p.where(stock.any_variant_truthy(F.col("variants")))
     p = p.withColumn("product_url", urls.product_url_from_handle(F.col("base_url"),
                                                                  F.col("handle")))
@@ -319,7 +329,7 @@ def pinned_sale(t: Tables, runs: Sequence[str] | None) -> DataFrame:
 def pinned_collection(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """Collection rows: pages until a short or empty page, first per id,
     in-stock products (flag or quantity) at their lowest in-stock price."""
-    p = _first_per_feed_id(feed_scan(t, runs).products("pinned_variant", "collection"), "key")
+    p = _first_per_feed_id(feed_scan(t, runs, "pinned_variant", "collection").products, "key")
     p = p.where(stock.flag_or_quantity(F.col("variants")))
     price = pricing.min_available_price(F.col("variants"), stock.variant_in_stock_flag_or_qty)
     collection = F.coalesce(urls.collection_handle(F.col("source_url")), F.lit(""))
