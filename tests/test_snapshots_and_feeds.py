@@ -105,6 +105,7 @@ def test_final_try_stream_restarts_without_loss(spark, sample_dir, scratch):
         q.awaitTermination()
 
     run()
+    stream.compact_final_tries(spark, table)
     rows.where(F.col("response_id") % 2 == 1).write.parquet(os.path.join(folder, "part-b"))
     run()
     run()
