@@ -31,6 +31,8 @@ RUN = 32
 CHUNK_BYTES = 2_000_000
 #: Bytes of text per task that merges runs.
 BYTES_PER_MERGE = 8_000_000
+#: Suffixes that a task gathers before it sends them as sorted runs.
+SUFFIXES_PER_RUN = 200_000
 
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 
@@ -74,8 +76,8 @@ def encoded(batch: pd.DataFrame) -> Iterator[tuple[int, list[bytes], np.ndarray,
 
 
 def repeated_runs(docs: DataFrame, length: int, merges: int) -> DataFrame:
-    """``doc_id, runs``: hashes of the runs at anchors of a document that occur
-    more than once in the corpus."""
+    """``digest, runs``: for each distinct text, the hashes of the runs at its
+    anchors that occur elsewhere too, in the text itself or in another one."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, part, data, ends in encoded(batch):
@@ -83,34 +85,42 @@ def repeated_runs(docs: DataFrame, length: int, merges: int) -> DataFrame:
                 owner = np.searchsorted(ends, at, "right")
                 order = np.lexsort((owner, hashed, hashed % np.uint64(merges)))
                 hashed, owner = hashed[order], owner[order]
-                # two copies tell as much as more of them
-                more = np.zeros(len(hashed), bool)
-                more[2:] = (hashed[2:] == hashed[:-2]) & (owner[2:] == owner[:-2])
-                hashed, owner = hashed[~more], owner[~more]
-                ids = batch["doc_id"].to_numpy()[first:first + len(part)]
+                again = np.zeros(len(hashed), np.int64)
+                again[1:] = (hashed[1:] == hashed[:-1]) & (owner[1:] == owner[:-1])
+                # a second copy in a text counts as one in another text, further ones tell nothing
+                once = again + np.roll(again, 1) * again < 2
+                hashed, owner, again = hashed[once], owner[once], again[once]
+                digests = batch["digest"].to_numpy()[first:first + len(part)]
                 bucket = (hashed % np.uint64(merges)).astype(np.int64)
                 cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
                 yield pd.DataFrame({
                     "bucket": bucket[cuts[:-1]],
-                    "ids": [ids[owner[a:b]] for a, b in zip(cuts, cuts[1:])],
+                    "digests": [digests[owner[a:b]] ^ again[a:b] for a, b in zip(cuts, cuts[1:])],
                     "runs": [hashed[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
 
     def recurring(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, "bucket"):
             hashed = np.concatenate([np.frombuffer(r, np.uint64) for r in group["runs"]])
-            ids = np.concatenate(group["ids"].to_list())
-            order = np.lexsort((hashed, ids))
-            _, number, times = np.unique(hashed, return_inverse=True, return_counts=True)
-            order = order[times[number[order]] > 1]
-            hashed, ids = hashed[order], ids[order]
-            cuts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1, append=ids[-1:] + 1))
-            yield pd.DataFrame({"doc_id": ids[cuts[:-1]],
-                                "runs": [np.unique(hashed[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]})
-
-    rows = docs.mapInPandas(sketch, "bucket long, ids array<long>, runs binary")
+            digests = np.concatenate(group["digests"].to_list())
+            order = np.lexsort((digests, hashed))
+            hashed, digests = hashed[order], digests[order]
+            new = np.ones(len(hashed), bool)  # equal texts count once
+            new[1:] = (hashed[1:] != hashed[:-1]) | (digests[1:] != digests[:-1])
+            hashed, digests = hashed[new], digests[new]
+            beside = np.concatenate([[False], hashed[1:] == hashed[:-1], [False]])
+            repeated = beside[1:] | beside[:-1]
+            hashed, digests = hashed[repeated], digests[repeated]
+            order = np.argsort(digests, kind="stable")
+            hashed, digests = hashed[order], digests[order]
+            cuts = np.flatnonzero(np.concatenate([[True], digests[1:] != digests[:-1], [True]])) if len(digests) else [0]
+            yield pd.DataFrame({"digest": digests[cuts[:-1]],
+                                "runs": [hashed[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+
+    rows = docs.select("text", F.xxhash64("text").alias("digest")).mapInPandas(
+        sketch, "bucket long, digests array<long>, runs binary")
     return (rows.repartition(merges, "bucket").sortWithinPartitions("bucket")
-            .mapInPandas(recurring, "doc_id long, runs binary")
-            .groupBy("doc_id").agg(F.collect_list("runs").alias("runs")))
+            .mapInPandas(recurring, "digest long, runs binary")
+            .groupBy("digest").agg(F.collect_list("runs").alias("runs")))
 
 
 def shared_prefix(x: bytes, y: bytes, known: int) -> int:
@@ -198,25 +208,36 @@ def first_occurrences(shared: np.ndarray, back: np.ndarray, before: np.ndarray,
     ``after`` say how far the text reaches, ``rank`` orders the occurrences.
     """
     nearest, farthest = np.full(len(rank), -1), np.full(len(rank), -1)
+    by_rank = np.argsort(rank)
+    beside = np.maximum(shared, np.append(shared[1:], 0))
     for o in range(length - RUN + 1):
-        ahead = np.cumsum(shared < length - o)
-        rows = np.flatnonzero((before >= o) & (after >= length - o))
-        if len(rows) < 2:
-            continue
-        order = np.lexsort((rank[rows], back[rows, o], ahead[rows]))
-        rows = rows[order]
-        same = (ahead[rows[1:]] == ahead[rows[:-1]]) & (back[rows[1:], o] == back[rows[:-1], o])
-        later = rows[1:][same]
+        possible = (before >= o) & (after >= length - o) & (beside >= length - o)
+        rows = by_rank[possible[by_rank]]
+        ahead = np.cumsum(shared < length - o).astype(np.uint64)
+        key = (back[rows, o] ^ ahead[rows] * np.uint64(0x7FB5D329728EA185)) * np.uint64(0x9E3779B97F4A7C15)
+        order = np.argsort(key, kind="stable")  # within a key, the earliest stays first
+        later = rows[order[1:]][key[order[1:]] == key[order[:-1]]]
         farthest[later] = o
         nearest[later] = np.where(nearest[later] < 0, o, nearest[later])
     return nearest, farthest
 
 
+def coded_runs(rows: dict[int, list[tuple[bytes, int, int]]]) -> Iterator[pd.DataFrame]:
+    """One sorted, front-coded run for each merging task."""
+    for bucket, found in rows.items():
+        found.sort()
+        shared, sizes, rests = front_coded([s for s, _, _ in found])
+        yield pd.DataFrame({"bucket": [bucket], "shared": [shared], "sizes": [sizes], "rests": [rests],
+                            "ids": [[d for _, d, _ in found]], "places": [[a for _, _, a in found]]})
+
+
 def repeated_stretches(docs: DataFrame, flagged: DataFrame, length: int, merges: int) -> DataFrame:
     """``doc_id, start, end`` of bytes that occur earlier, around each anchor."""
     reach = length - RUN
 
     def sort_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: dict[int, list[tuple[bytes, int, int]]] = {}
+        held = 0
         for batch in batches:
             for first, part, data, ends in encoded(batch):
                 at, hashed = anchors(data, ends, length)
@@ -224,20 +245,20 @@ def repeated_stretches(docs: DataFrame, flagged: DataFrame, length: int, merges:
                 wanted = np.zeros(len(at), bool)
                 limits = np.searchsorted(owner, np.arange(len(part) + 1))
                 for i, runs in enumerate(batch["runs"].iloc[first:first + len(part)]):
-                    rows = slice(limits[i], limits[i + 1])
-                    wanted[rows] = np.isin(hashed[rows], np.frombuffer(b"".join(runs), np.uint64))
-                ids = batch["doc_id"].to_numpy()[first:first + len(part)]
-                starts = ends - [len(t) for t in part]
-                rows: dict[int, list[tuple[bytes, int, int]]] = {}
-                for a, h, o in zip(at[wanted].tolist(), hashed[wanted].tolist(), owner[wanted].tolist()):
-                    text, a = part[o], a - int(starts[o])
-                    rows.setdefault(h % merges, []).append(
-                        (text[a:a + length].ljust(length, b"\xff") + text[max(0, a - reach):a][::-1], int(ids[o]), a))
-                for bucket, found in rows.items():
-                    found.sort()
-                    shared, sizes, rests = front_coded([s for s, _, _ in found])
-                    yield pd.DataFrame({"bucket": [bucket], "shared": [shared], "sizes": [sizes], "rests": [rests],
-                                        "ids": [[d for _, d, _ in found]], "places": [[a for _, _, a in found]]})
+                    own = slice(limits[i], limits[i + 1])
+                    wanted[own] = np.isin(hashed[own], np.frombuffer(b"".join(runs), np.uint64))
+                ids = batch["doc_id"].to_numpy()[first:first + len(part)].tolist()
+                starts = (ends - [len(t) for t in part])[owner]
+                buckets = (hashed % np.uint64(merges)).astype(np.int64)
+                for a, b, o in zip((at - starts)[wanted].tolist(), buckets[wanted].tolist(), owner[wanted].tolist()):
+                    text = part[o]
+                    rows.setdefault(b, []).append(
+                        (text[a:a + length].ljust(length, b"\xff") + text[max(0, a - reach):a][::-1], ids[o], a))
+                held += int(wanted.sum())
+                if held > SUFFIXES_PER_RUN:
+                    yield from coded_runs(rows)
+                    rows, held = {}, 0
+        yield from coded_runs(rows)
 
     def merge_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, "bucket"):
@@ -286,8 +307,15 @@ def remove_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     merges = max(1, -(-size // BYTES_PER_MERGE))
     long_enough = named.where(F.octet_length("text") >= length)
-    flagged = stored(repeated_runs(long_enough, length, merges), "runs")
-    spans = repeated_stretches(long_enough, flagged, length, merges).groupBy("doc_id").agg(
+    texts = stored(long_enough.select("doc_id", F.octet_length("text").alias("size"),
+                                      F.xxhash64("text").alias("digest"), F.md5("text").alias("md5")), "digests")
+    firsts = texts.groupBy("digest", "md5").agg(F.min("doc_id").alias("first"))
+    # a text that an earlier document has as well goes as a whole
+    copies = texts.join(firsts, ["digest", "md5"]).where("doc_id > first").select(
+        "doc_id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
+    flagged = stored(repeated_runs(long_enough, length, merges).join(firsts, "digest").select(
+        F.col("first").alias("doc_id"), "runs"), "runs")
+    spans = repeated_stretches(long_enough, flagged, length, merges).unionByName(copies).groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
