@@ -11,6 +11,7 @@ matrix product.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -101,10 +102,18 @@ def held_out() -> Column:
 
 def training_sample(docs: DataFrame, most: int = 3_000, longest: int = 20_000) -> tuple[list[str], list[str]]:
     """Texts and languages of ``most`` documents at most, of up to ``longest``
-    characters each, in the order of a hash of their id; held-out rows excluded."""
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-                        & (F.length("text") <= longest) & ~F.coalesce(held_out(), F.lit(True)))
-    rows = usable.orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "lang").limit(most).collect()
+    characters each. Held-out rows are excluded. All languages (the 200 most
+    frequent, if there are more) get about the same number of documents, chosen by
+    a hash of their id."""
+    usable = docs.where(F.col("lang").isNotNull() & ~F.coalesce(held_out(), F.lit(True)))
+    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()
+    if not counts:
+        return [], []
+    spread = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / float(1 << 63)
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], most / len(counts) / r["count"])])
+    rows = usable.where((spread < share[F.col("lang")]) & F.col("text").rlike(r"\p{L}") & (
+        F.length("text") <= longest)).select("text", "lang").limit(most).collect()
+    rows.sort(key=lambda r: hashlib.md5(r["text"].encode("utf-8", "surrogatepass")).digest())
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import chunks, stored, table
+from vitrine.llm.tables import chunks, stored, table, unbounded
 
 #: Edits between two lines that count as one. The keys below rely on it being 1.
 EDITS = 1
@@ -199,7 +199,8 @@ def lines_near_earlier_ones(lines: DataFrame, known: DataFrame) -> DataFrame:
     crowded = stored(shared.where(F.col("n") > LIST).select("name", "at").distinct(), "crowded")
     wanted = pairs.select(F.col("early").alias("name")).unionByName(
         pairs.select(F.col("late").alias("name"))).unionByName(crowded.select("name")).distinct()
-    texts = stored(lines.select("name", "line").join(wanted, "name", "left_semi").dropDuplicates(["name"]), "texts")
+    texts = stored(lines.select("name", "line").join(
+        unbounded(wanted), "name", "left_semi").dropDuplicates(["name"]), "texts")
     return verified(pairs, texts).unionByName(
         matched_without_pairs(crowded.join(texts, "name"))).distinct()
 
@@ -227,7 +228,8 @@ def drop_seen_lines(docs: DataFrame, shortest: int = 20) -> DataFrame:
     dropped = (lines.select("name", "at").join(gone, "name").where(~F.col("at").eqNullSafe(F.col("stays")))
                .groupBy(F.col("at.doc_id").alias("_doc")).agg(F.collect_set("at.number").alias("_dropped")))
     kept = [c for c in docs.columns if c != "dropped_lines"]
-    return docs.select(*kept).join(stored(dropped, "dropped"), F.col("doc_id") == F.col("_doc"), "left").select(
+    return docs.select(*kept).join(
+        unbounded(stored(dropped, "dropped")), F.col("doc_id") == F.col("_doc"), "left").select(
         *[F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
             kept_lines(F.col("text"), F.col("_dropped"))).alias("text") if c == "text" else F.col(f"`{c}`") for c in kept],
         F.coalesce(F.sort_array("_dropped"), F.array().cast("array<int>")).alias("dropped_lines"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
 from vitrine.llm.shingles import shingle_sets
-from vitrine.llm.tables import chunks, stored, table
+from vitrine.llm.tables import chunks, stored, table, unbounded
 
 COORDINATES, AGREE = 32, 14
 #: Members of a group compared at once, and columns of one partial product.
@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = stored(classes, "classes")
     members = stored(groups_of_candidates(classes.select("id", "minima")), "groups")
     texts = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null").join(
-        members.select("id").distinct(), "id", "left_semi")
+        unbounded(members.select("id").distinct()), "id", "left_semi")
     same = signed.where("n_shingles > 0").join(classes.select("set_key", "id"), "set_key").where("doc_id <> id")
     links = confirmed_links(members, texts, width, percent).unionByName(
         same.select(F.col("id").alias("a"), F.col("doc_id").alias("b")))

@@ -113,7 +113,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> D
                           & (held_out() == F.lit(False))).select("doc_id", F.col("quality").alias("label"))
     share = min(1.0, most / max(1, usable.count()))
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def held_out() -> Column:

@@ -27,6 +27,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def unbounded(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that always shuffles. For tables that grow with
+    the corpus: they are never broadcast, so a join runs alike at every size."""
+    return df.hint("merge")
+
+
 def chunks(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
     """Consecutive stretches of ``sizes`` that sum to ``most`` at most, or hold
     one item that is larger on its own."""
