@@ -12,6 +12,7 @@ blocks is one group of a shuffle; the best of each block are merged per query.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,47 +22,65 @@ from pyspark.sql import functions as F
 from vitrine.llm.tables import table
 
 
+#: Parts of the lists read before each look at the bounds.
+DEPTHS = (1 / 8, 1 / 4, 1 / 2, 3 / 4)
+#: Queries whose bounds are kept at once.
+QUERIES = 128
+
+
 class SortedLists:
-    """A block of candidates with one sorted list per dimension."""
+    """A block of candidates with one sorted list per dimension.
+
+    A list is read from its top for queries that weigh the dimension positively
+    and from its bottom for the others. All queries of a batch stand at the same
+    depth, so that the bounds of all their candidates are matrix products.
+    """
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        self.orders = np.argsort(vectors, axis=0, kind="stable")
-        self.lowest, self.highest = vectors.min(axis=0), vectors.max(axis=0)
-
-    def top(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows of all candidates that may be among the k best, ties included."""
-        n, dims = self.vectors.shape
-        used = np.flatnonzero(query)
-        worst = np.where(query > 0, self.lowest, self.highest) * query
-        seen, known = np.zeros((n, dims), bool), np.zeros(n, query.dtype)
-        depth, step = 0, max(4 * k, n // 16)
-        while depth < n:
-            end = min(n, depth + step)
-            frontier = np.zeros(dims, query.dtype)
-            for d in used:
-                order = self.orders[:, d]
-                rows = order[depth:end] if query[d] < 0 else order[n - end:n - depth]
-                known[rows] += self.vectors[rows, d] * query[d]
-                seen[rows, d] = True
-                frontier[d] = self.vectors[order[end - 1] if query[d] < 0 else order[n - end], d] * query[d]
-            unread = (~seen).astype(query.dtype)
-            lower = known + unread @ worst
-            upper = known + unread @ frontier
-            if n > k:
-                open_rows = np.flatnonzero(upper >= np.partition(lower, n - k)[n - k])
-                if len(open_rows) <= max(8 * k, n // 16):
-                    return open_rows
-            depth, step = end, 2 * step
-        return np.arange(n)
-
-
-def best_of_block(lists: SortedLists, ids: np.ndarray, query_id, query: np.ndarray, k: int):
-    rows = lists.top(query, k + 1)  # one more, for the query itself
-    rows = rows[ids[rows] != query_id]
-    scores = lists.vectors[rows] @ query
-    order = np.lexsort((ids[rows], -scores))[:k]
-    return ids[rows][order], scores[order]
+        self.lists = np.sort(vectors, axis=0)
+
+    def bounds(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Lower and upper bounds of all scores after ``depth`` entries of each
+        list. What wasn't read lies between where the list stands and its end."""
+        v, lists = self.vectors, self.lists
+        from_top, from_bottom = lists[-depth], lists[depth - 1]
+        up, down = np.maximum(queries, 0).T, np.minimum(queries, 0).T
+        lower = np.where(v >= from_top, v, lists[0]) @ up + np.where(v <= from_bottom, v, lists[-1]) @ down
+        upper = np.maximum(v, from_top) @ up + np.minimum(v, from_bottom) @ down
+        return lower, upper
+
+    def top(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each query, its number and the rows of all candidates that may be
+        among its ``k`` best, ties included."""
+        n, open_queries = len(self.vectors), np.arange(len(queries))
+        for part in DEPTHS if n > 8 * k else ():
+            if not len(open_queries):
+                return
+            lower, upper = self.bounds(queries[open_queries], max(1, int(part * n)))
+            reachable = upper >= np.partition(lower, n - k, axis=0)[n - k]
+            done = reachable.sum(axis=0) <= max(8 * k, n // 16)
+            for i in np.flatnonzero(done):
+                yield int(open_queries[i]), np.flatnonzero(reachable[:, i])
+            open_queries = open_queries[~done]
+        for i in open_queries:
+            yield int(i), np.arange(n)
+
+
+def best_of_block(lists: SortedLists, ids: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+                  k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query, its id, and the ids and scores of its ``k`` best candidates."""
+    for first in range(0, len(queries), QUERIES):
+        batch = queries[first:first + QUERIES]
+        for i, rows in lists.top(batch, k + 1):  # one more, for the query itself
+            query_id = query_ids[first + i]
+            rows = rows[ids[rows] != query_id]
+            scores = lists.vectors[rows] @ batch[i]
+            if len(rows) > k:  # ties with the last place stay for the order by id
+                near = scores >= np.partition(scores, len(rows) - k)[len(rows) - k]
+                rows, scores = rows[near], scores[near]
+            order = np.lexsort((ids[rows], -scores))[:k]
+            yield query_id, ids[rows][order], scores[order]
 
 
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10,
@@ -103,8 +122,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10,
         found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
         if asks.any() and not asks.all():
             lists = SortedLists(flat[~asks])
-            for query_id, query in zip(ids[asks], flat[asks]):
-                near_ids, scores = best_of_block(lists, ids[~asks], query_id, query, k)
+            for query_id, near_ids, scores in best_of_block(lists, ids[~asks], ids[asks], flat[asks], k):
                 found["query_id"] += [query_id] * len(near_ids)
                 found["vec_id"] += near_ids.tolist()
                 found["score"] += scores.astype(np.int64).tolist()
