@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Configuration-sized lookups (sources, stores, runs, sheet headers) below
-# this many rows are shipped to every task; above it the planner's shuffle
-# join (with AQE skew splitting) is used instead.
-BROADCAST_MAX_ROWS = 200_000
-# A plan whose estimated size is below this is broadcast without counting.
-# File scans estimate their size from the files read, and filters,
-# projections and aggregations only shrink it, so the estimate bounds the
-# side; the margin covers Parquet's compression.
+# A plan whose estimated size is below this many bytes is broadcast. File scans
+# estimate their size from the files read, and filters, projections and
+# aggregations only shrink it, so the estimate bounds the side; the margin
+# covers Parquet's compression.
 BROADCAST_MAX_ESTIMATE = 8 * 1024 * 1024
 
-_counted: dict[int, int] = {}
-
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df``'s plan (no job runs)."""
@@ -24,17 +18,10 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(size))
 
 
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it is provably small.
+def lookup_side(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast when its size estimate proves it small.
 
-    First the plan's size estimate is checked; when it does not settle the
-    question, the rows are counted (at most ``max_rows + 1``, once per
-    distinct plan). A larger table is returned unchanged, so the join falls
-    back to a shuffle.
+    Any other side is returned unchanged: adaptive execution then picks the
+    join from the size measured at run time.
     """
-    if estimated_bytes(df) <= BROADCAST_MAX_ESTIMATE:
-        return F.broadcast(df)
-    key = df.semanticHash()
-    if key not in _counted:
-        _counted[key] = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if _counted[key] <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= BROADCAST_MAX_ESTIMATE else df

@@ -16,7 +16,7 @@ from ..session import work_dir
 from ..sources import feeds, sinks
 from ..tables import Tables
 from . import refresh, store_tables as S
-from .pages import discovered_products, usable_cent_docs
+from .pages import discovered_products, with_cent_docs
 
 OUT = ["run_id", "source_id", "page", "pos", "product_id"]
 
@@ -82,13 +82,10 @@ def limited_products(t: Tables, n: int | None = 30, runs=None) -> DataFrame:
     feed = first_n(deduped_feed_products(t, runs), ["run_id", "source_id"], ["page", "pos"], n)
     search = first_n(deduped_search_items(t, runs), ["run_id", "source_id"],
                      ["page_seq", "pos"], n)
-    found = discovered_products(t.responses, t.sources)
-    if runs is not None:
-        found = found.where(F.col("run_id").isin(*list(runs)))
+    responses = S._in_runs(t.responses, runs)
+    found = discovered_products(responses, t.sources)
     found = first_n(found, ["run_id", "store"], ["source_rank", "page", "seed_pos"], n)
-    docs = usable_cent_docs(t.responses)
-    found = (found.withColumn("doc_url", F.concat("product_url", F.lit(".js")))
-                  .join(docs, ["run_id", "doc_url"], "left")
+    found = (with_cent_docs(found, responses, t.sources, how="left")
                   .select("run_id", "source_id", "page", F.col("seed_pos").alias("pos"),
                           "product_id"))
     return feed.select(*OUT).unionByName(search.select(*OUT)).unionByName(found)

@@ -16,8 +16,8 @@ from ..tables import Tables
 
 def _product_pages(spark, data_dir):
     t = Tables(spark, data_dir)
-    return (landed.final_tries(t.responses, kinds=["product_page"])
-            .where(landed.is_ok() & F.col("body").isNotNull()))
+    return landed.one_per_url(landed.final_tries(t.responses, kinds=["product_page"])
+                              .where(landed.is_ok() & F.col("body").isNotNull()))
 
 
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def discovered_products(responses: DataFrame, sources: DataFrame) -> DataFrame:
     from_search = links.select("run_id", "store", "source_id", "source_rank", "base_url",
                                "image_prefix", "page",
                                F.posexplode("links").alias("seed_pos", "product_url"))
-    runs = landed.final_tries(responses).select("run_id", "store").distinct()
+    runs = responses.select("run_id", "store").distinct()
     product_seeds = (seeds.where(cls == "product")
                      .join(runs, "store")
                      .select("run_id", "store", "source_id", "source_rank", "base_url",
@@ -119,17 +119,33 @@ def joined_product_docs(responses: DataFrame, sources: DataFrame) -> DataFrame:
     """Discovered URLs with their landed .js document (final try, status 200,
     valid non-empty JSON); URLs without one drop out."""
     d = discovered_products(responses, sources)
-    docs = usable_cent_docs(responses, PRODUCT_COLUMN_NAMES)
-    return (d.withColumn("doc_url", F.concat("product_url", F.lit(".js")))
-             .join(docs, ["run_id", "doc_url"]))
+    return with_cent_docs(d, responses, sources, PRODUCT_COLUMN_NAMES)
+
+
+def with_cent_docs(found: DataFrame, responses: DataFrame, sources: DataFrame,
+                   columns=("product_id",), how: str = "inner") -> DataFrame:
+    """Discovered URLs with one usable document each. Several sources of a
+    store may have fetched it: the crediting source's own request comes
+    first, then the others by their rank."""
+    ranks = lookup_side(sources.select(F.col("source_id").alias("doc_source"),
+                                       F.col("source_rank").alias("doc_rank")))
+    docs = usable_cent_docs(responses, columns).join(ranks, "doc_source", "left")
+    joined = found.withColumn("doc_url", F.concat("product_url", F.lit(".js"))).join(
+        docs, ["run_id", "doc_url"], how)
+    own = F.col("doc_source").eqNullSafe(F.col("source_id"))
+    first = Window.partitionBy("run_id", "store", "product_url").orderBy(
+        own.desc(), "doc_rank", "doc_source")
+    return (joined.withColumn("_rn", F.row_number().over(first)).where("_rn = 1")
+                  .drop("_rn", "doc_source", "doc_rank"))
 
 
 def usable_cent_docs(responses: DataFrame, columns=("product_id",)) -> DataFrame:
     """Cent-priced product documents (final try, status 200, valid and
-    non-empty JSON), keyed by (run_id, doc_url)."""
+    non-empty JSON), keyed by (run_id, doc_url, doc_source)."""
     docs = feeds.product_docs(responses).where(F.col("unit") == "cents") \
         .where(F.to_json("doc") != "{}")
-    return docs.select("run_id", F.col("url").alias("doc_url"), "unit", *columns)
+    return docs.select("run_id", F.col("url").alias("doc_url"),
+                       F.col("source_id").alias("doc_source"), "unit", *columns)
 
 
 def join_product_docs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ..functions.money import parse_cents, parse_units
 from ..functions.text import (BREAKS_BLOCKS, BREAKS_LISTS, BREAKS_NONE, clean_text_flat,
                               clean_text_lines)
 from ..operators import pricing, sizes, stock, style
-from ..sources import feeds
+from ..sources import feeds, landed
 from ..tables import Tables
 
 KEY = ["run_id", "source_id", "page", "pos"]
@@ -200,7 +200,8 @@ def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = feeds.usable_feed_products(t.responses).select(
         "run_id", "url", F.col("pos").alias("product_pos"), F.lit("units").alias("unit"),
         "variants")
-    docs = feeds.product_docs(t.responses).where(F.col("unit") == "cents").select(
+    docs = landed.one_per_url(
+        feeds.product_docs(t.responses).where(F.col("unit") == "cents")).select(
         "run_id", "url", F.lit(0).alias("product_pos"), "unit", "variants")
     rows = feed.unionByName(docs).select(
         "run_id", "url", "product_pos", "unit",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import loose as L
-from ..sources import feeds
+from ..sources import feeds, landed
 from ..sources.embedded import embedded_variants
 from ..tables import Tables
 
@@ -30,7 +30,7 @@ def scan_search_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_product_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One product per usable document, cents (.js) or units (.json)."""
     t = Tables(spark, data_dir)
-    d = feeds.product_docs(t.responses)
+    d = landed.one_per_url(feeds.product_docs(t.responses))
     return d.select("run_id", "url", "unit", "product_id", "handle",
                     F.size("variants").alias("n_variants"))
 

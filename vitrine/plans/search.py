@@ -78,21 +78,28 @@ def enriched_descriptions(items: DataFrame, responses: DataFrame,
     pg = (landed.final_tries(responses, kinds=["product_page"])
           .where(landed.is_ok())
           .join(needed, ["run_id", "url"], "left_semi"))
-    parsed = pg.select("run_id", F.col("url").alias("page_url"),
+    parsed = pg.select("run_id", "source_id", "url",
                        F.coalesce(pages.page_description("body"),
                                   pages.jsonld_description("body"), F.lit(""))
                         .alias("page_description"))
-    parsed = parsed.dropDuplicates(["run_id", "page_url"])
-    out = base.join(parsed, ["run_id", "page_url"], "left")
+    # the item's own source first; another source's request for the page else
+    own = parsed.select("run_id", "source_id", F.col("url").alias("page_url"),
+                        F.col("page_description").alias("own_description"))
+    other = landed.one_per_url(parsed.withColumn("page", F.lit(1))).select(
+        "run_id", F.col("url").alias("page_url"), "page_description")
+    out = (base.join(own, ["run_id", "source_id", "page_url"], "left")
+               .join(other, ["run_id", "page_url"], "left")
+               .withColumn("page_description", F.coalesce("own_description", "page_description"))
+               .drop("own_description"))
     return out.withColumn("description", F.when(
         F.col("description") == "", F.coalesce("page_description", F.lit("")))
         .otherwise(F.col("description")))
 
 
-def enrich_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_descriptions(spark: SparkSession, data_dir: str, enabled: bool = True) -> DataFrame:
     t = Tables(spark, data_dir)
     it = feeds.usable_search_items(t.responses, t.sources)
-    return enriched_descriptions(it, t.responses).select(*KEY, "description")
+    return enriched_descriptions(it, t.responses, enabled).select(*KEY, "description")
 
 
 # DuckDB SQL over the items of usable search pages (final try, status 200,

@@ -273,7 +273,7 @@ def discovery_collection(t: Tables, runs: Sequence[str] | None) -> DataFrame:
 def discovery_sale(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     """Sale rows: product URLs found through the store's seeds joined to
     their cent-priced documents, real markdowns only, first per URL."""
-    d = _in_runs(joined_product_docs(t.responses, t.sources), runs)
+    d = joined_product_docs(_in_runs(t.responses, runs), t.sources)
     cfg = lookup_side(t.sources.select("source_id", F.col("url").alias("source_url"),
                                        "store_rank", "target", "profile"))
     d = d.join(cfg, "source_id").withColumnRenamed("seed_pos", "pos")
@@ -411,7 +411,7 @@ def search_api_rows(t: Tables, runs: Sequence[str] | None) -> DataFrame:
     # entity-decoding UDF cannot sit inside the array lambdas that use them.
     items = items.withColumn("embedded", embedded_variants(F.col("ss_variants"))) \
                  .withColumn("titles", embedded_titles())
-    items = enriched_descriptions(items, t.responses)
+    items = enriched_descriptions(items, _in_runs(t.responses, runs))
     original, sale = parse_plain(F.col("msrp")), parse_plain(F.col("price"))
     pct = pricing.msrp_discount(F.col("msrp"), F.col("price"))
     return _finish(

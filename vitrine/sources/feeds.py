@@ -132,7 +132,7 @@ def search_pages(responses: DataFrame, runs=None) -> DataFrame:
              .withColumn("next_page", nxt))
 
 
-def walk_search_pages(pages: DataFrame, max_rounds: int = 40) -> DataFrame:
+def walk_search_pages(pages: DataFrame) -> DataFrame:
     """Order in which each (run, source) reads its search pages.
 
     Reading starts at page 1 and follows ``nextPage``; it stops on a page
@@ -158,7 +158,7 @@ def walk_search_pages(pages: DataFrame, max_rounds: int = 40) -> DataFrame:
               & (F.col("next_page") == F.col("succ"))
               & (F.col("n_results") > 0) & (F.col("next_page") != 0))
     longest = nodes.groupBy("run_id", "source_id").count().agg(F.max("count")).first()[0] or 0
-    rounds = min(max_rounds, max(1, int(longest).bit_length()))
+    rounds = max(1, int(longest).bit_length())
     root = work_dir(spark, "search-walk")
 
     def settle(df: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REQUEST_KEY = ["run_id", "source_id", "url", "page"]
@@ -42,6 +42,13 @@ def final_tries(responses: DataFrame, kinds: Iterable[str] | None = None,
     return agg.select(*REQUEST_KEY, *[F.col(f"_final.{c}").alias(c) for c in rest], "tries")
 
 
+def one_per_url(rows: DataFrame) -> DataFrame:
+    """One row per run and URL. Several sources may request the same URL in a
+    run and get different bodies; the source with the smallest id counts."""
+    first = Window.partitionBy("run_id", "url").orderBy("source_id", "page")
+    return rows.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
+
+
 def with_doc(final: DataFrame) -> DataFrame:
     """Parse the body once into a VARIANT ``doc`` (NULL for invalid JSON)."""
     return final.withColumn("doc", F.try_parse_json("body"))
