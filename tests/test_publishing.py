@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from vitrine.plans import streams
+from vitrine.plans import refresh, streams
 from vitrine.sources import sinks
 from vitrine.tables import Tables
 
@@ -32,3 +32,22 @@ def test_resume_equals_one_pass(spark, sample_dir, scratch):
     assert streams.publish_runs(spark, Tables(spark, sample_dir), resumed) == written[1:]
     assert streams.publish_runs(spark, Tables(spark, sample_dir), resumed) == []
     assert _final(spark, whole) == _final(spark, resumed)
+
+
+def test_failed_runs_leave_their_store_alone(spark, sample_dir, scratch):
+    root = os.path.join(scratch, "published")
+    t = Tables(spark, sample_dir)
+    runs = streams.publish_runs(spark, t, root)
+    failed = {(r.run_id, r.store) for f in refresh.FAILED_STORES.values() for r in f(t, runs).collect()}
+    final = spark.read.parquet(sinks.list_versions(spark, root)[-1])
+    published = {(r.published_in, r.store) for r in final.select("published_in", "store").distinct().collect()}
+    assert not published & failed
+
+
+def test_rows_that_share_a_key_are_carried_once(spark):
+    rows = spark.createDataFrame(
+        [("s", "/p/a", "first", (1, 1, 0)), ("s", "/p/a", "last", (1, 2, 0)), ("s", "/p/b", "old", None),
+         ("s", None, "keyless", None)],
+        "store string, merge_key string, title string, place struct<source_rank:int,page:int,pos:int>")
+    kept = refresh.last_per_key(rows, ["store", "merge_key"]).collect()
+    assert sorted((r.merge_key, r.title) for r in kept) == [("/p/a", "last"), ("/p/b", "old")]

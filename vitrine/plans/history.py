@@ -31,17 +31,17 @@ def refresh_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = S.multi_collection_sale(t, None).select("store", "run_id",
                                                     strip(F.col("id")).alias("sid"))
     fresh_counts = fresh.groupBy("store", "run_id").agg(F.count(F.lit(1)).alias("fresh"))
-    fresh_ids = fresh.where(~is_blank(F.col("sid"))).distinct().withColumn("hit", F.lit(1))
+    fresh_ids = fresh.where(~is_blank(F.col("sid"))).distinct()
     prev = refresh.previous_rows(t, "sale").select("store", "merge_key")
-    pairs = runs.join(prev, "store").join(
-        fresh_ids, (F.col("merge_key") == fresh_ids["sid"])
-        & (runs["store"] == fresh_ids["store"]) & (runs["run_id"] == fresh_ids["run_id"]),
-        "left").select(runs["store"], runs["run_id"], "hit")
-    prev_counts = pairs.groupBy("store", "run_id").agg(
-        F.count(F.when(F.col("hit").isNull(), True)).alias("carried"),
-        F.count(F.col("hit")).alias("replaced"))
+    # previous keys are counted once per store, and replaced ones from the fresh
+    # side, so no run meets all previous rows of its store
+    prev = prev.where(F.col("merge_key").isNotNull())
+    stored = prev.groupBy("store").agg(F.count(F.lit(1)).alias("stored"))
+    replaced = fresh_ids.join(prev.withColumnRenamed("merge_key", "sid"), ["store", "sid"]) \
+        .groupBy("store", "run_id").agg(F.count(F.lit(1)).alias("replaced"))
     out = runs.join(fresh_counts, ["store", "run_id"], "left") \
-              .join(prev_counts, ["store", "run_id"], "left")
+              .join(replaced, ["store", "run_id"], "left").join(stored, "store", "left") \
+              .withColumn("carried", F.coalesce("stored", F.lit(0)) - F.coalesce("replaced", F.lit(0)))
     fresh_n = F.coalesce("fresh", F.lit(0)).cast("bigint")
     carried = F.coalesce("carried", F.lit(0)).cast("bigint")
     return out.select("store", "run_id", fresh_n.alias("fresh"), carried.alias("carried"),
@@ -117,7 +117,7 @@ def replay_runs(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     table = refresh.previous_rows(t, "sale").join(stores, "store", "left_semi").select(
         "store", "id", "product_url", "merge_key", "sale_price", "original_price",
         "discount_percent", "is_available", F.lit(None).cast("string").alias("last_fresh_run"),
-        F.lit(0).alias("generation"))
+        F.lit(0).alias("generation"), refresh.nowhere())
     runs = [r[0] for r in t.responses.where(F.col("kind") == "feed")
             .join(stores, "store", "left_semi").select("run_id").distinct()
             .orderBy("run_id").collect()]
@@ -129,12 +129,10 @@ def replay_runs(spark: SparkSession, t: Tables, root: str) -> DataFrame:
             "store", "id", "product_url",
             refresh.merge_key(F.col("id"), F.col("product_url")).alias("merge_key"),
             "sale_price", "original_price", "discount_percent", "is_available",
-            F.lit(run).alias("last_fresh_run"), F.lit(0).alias("generation"))
+            F.lit(run).alias("last_fresh_run"), F.lit(0).alias("generation"), refresh.place())
         refreshed = refresh.stores_in_run(t, run, "multi_collection")
-        previous = table.join(refreshed, "store", "left_semi").where(
-            F.col("merge_key").isNotNull())
-        # One previous row per key: the latest values (fresh rows are unique
-        # per key already, carried rows too).
+        previous = refresh.last_per_key(table.join(refreshed, "store", "left_semi"),
+                                        ["store", "merge_key"])
         fresh_keys = fresh.where(F.col("merge_key").isNotNull()) \
             .select("store", "merge_key").distinct()
         carried = previous.join(fresh_keys, ["store", "merge_key"], "left_anti") \
@@ -149,7 +147,7 @@ def replay_runs(spark: SparkSession, t: Tables, root: str) -> DataFrame:
 def replay_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     final = replay_runs(spark, t, work_dir(spark, "replay"))
-    return final.select("store", F.coalesce("id", F.lit("")).alias("id"), "sale_price",
+    return final.select("store", strip(F.coalesce("id", F.lit(""))).alias("id"), "sale_price",
                         "original_price", "discount_percent", "is_available", "last_fresh_run",
                         "generation")
 
