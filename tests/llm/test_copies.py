@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import vitrine.llm.near_duplicates as near_duplicates_module
 from vitrine.llm.components import connected_components
 from vitrine.llm.line_duplicates import drop_seen_lines, within_edits
 from vitrine.llm.near_duplicates import near_duplicates
@@ -40,8 +41,10 @@ def shingles(text, width):
     return {tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} if w else set()
 
 
-@pytest.mark.parametrize("width", [4, 5])
-def test_near_duplicates_equal_all_pairs(documents, copied, width):
+@pytest.mark.parametrize("width, block, pivots", [(4, 512, 16), (5, 512, 16), (4, 8, 2), (4, 6, 0)])
+def test_near_duplicates_equal_all_pairs(documents, copied, monkeypatch, width, block, pivots):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates_module, "PIVOTS", pivots)
     sets = {i: shingles(t, width) for i, t in copied}
     low = {i: i for i in sets}
     changed = True

@@ -8,8 +8,9 @@ longest posting lists and still meets every partner in a shorter one. What very
 many documents share, like a common passage, is skipped that way.
 
 Documents that meet in a list form a group around the list's smallest id. Groups
-are compared in blocks of bounded size on their full shingle sets, and a block
-returns links that connect what belongs together instead of all its pairs.
+are compared in blocks of bounded size on their full shingle sets. A few pivots in
+every block tie the members of a large group together, so that most of its pairs
+are never compared.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from vitrine.llm.tables import chunks, stored, table, unbounded
 COORDINATES, AGREE = 32, 14
 #: Members of a group compared at once, and columns of one partial product.
 BLOCK, COLUMNS = 512, 4_096
+#: Members of a large group, on average, that are compared with all others.
+PIVOTS = 16
 CHUNK_CHARACTERS = 2_000_000
 
 _RNG = np.random.default_rng(41)
@@ -92,39 +95,76 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes - common)
 
 
-def spanning_links(ids: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
-    """Links from the first member of each component to its others."""
-    links, left = [], np.ones(len(ids), bool)
-    for root in range(len(ids)):
-        if not left[root]:
+def component_roots(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it reaches."""
+    roots = np.full(len(linked), -1)
+    for root in range(len(linked)):
+        if roots[root] >= 0:
             continue
-        reached = np.zeros(len(ids), bool)
+        reached = np.zeros(len(linked), bool)
         reached[root] = True
         front = reached
         while front.any():
             front = linked[front].any(axis=0) & ~reached
             reached = reached | front
-        left &= ~reached
-        links += [(int(ids[root]), int(ids[i])) for i in np.flatnonzero(reached) if i != root]
-    return links
+        roots[reached] = root
+    return roots
 
 
-def confirmed_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``a, b``: links that connect the similar members of each group."""
-    sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / (BLOCK // 2)).alias("blocks"))
-    block, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    placed = members.join(sizes, "hub").select("hub", "id", block.alias("block"), other.alias("other")).select(
-        "id", F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
+def compared(placed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``hub, id, root, pivots``: compares the members (``hub, id, pivot, large``)
+    that share a ``task``. ``root`` is the first member that links lead to. Members
+    of large groups come with the pivots that links lead to, others with NULL, and
+    without links not at all."""
     rows = placed.join(texts, "id").repartition("task").sortWithinPartitions("task", "id")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, "task"):
-            sets = shingle_sets(group["text"].tolist(), width)
-            links = spanning_links(group["id"].to_numpy(), similar(sets, percent))
-            if links:
-                yield pd.DataFrame(links, columns=["a", "b"])
+            ids, pivot = group["id"].to_numpy(), group["pivot"].to_numpy(bool)
+            roots = component_roots(similar(shingle_sets(group["text"].tolist(), width), percent))
+            large = bool(group["large"].iloc[0])
+            found = pd.DataFrame({
+                "hub": group["hub"].to_numpy(), "id": ids, "root": ids[roots],
+                "pivots": [ids[pivot & (roots == r)] for r in roots] if large else None})
+            yield found if large else found[found["id"] != found["root"]]
+
+    return rows.mapInPandas(compare, "hub long, id long, root long, pivots array<long>")
+
 
-    return rows.mapInPandas(compare, "a long, b long")
+def confirmed_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``a, b``: links that connect the similar members of each group.
+
+    A large group is dealt into blocks, and a few of its members, the pivots, join
+    every block. All members that links tie to the same pivot belong together
+    without being compared. Only those not tied to the group's main pivot meet all
+    others, so the work grows with the group and not with its pairs.
+    """
+    sized = members.join(members.groupBy("hub").agg(F.count("*").alias("n")), "hub").select(
+        "hub", "id", "n", F.ceil(F.col("n") / BLOCK).alias("blocks"), (F.col("n") > BLOCK).alias("large"))
+    one_of = lambda n: F.pmod(F.xxhash64("id"), n)
+    every = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    draw = F.pmod(F.xxhash64(F.lit("pivot"), F.col("id")), F.col("n"))
+    dealt = sized.withColumn("pivot", F.col("large") & (draw < PIVOTS)).select(
+        "hub", "id", "pivot", "large", F.explode(F.when(F.col("pivot"), every(F.col("blocks"))).otherwise(
+            F.array(one_of(F.col("blocks"))))).alias("block"))
+    found = stored(compared(dealt.withColumn("task", F.xxhash64("hub", "block")), texts, width, percent), "compared")
+
+    in_large = found.where("pivots is not null")
+    main = (in_large.select("hub", F.explode("pivots").alias("main")).groupBy("hub", "main").count()
+            .groupBy("hub").agg(F.max_by("main", F.struct("count", "main")).alias("main")))
+    tied = F.coalesce(F.array_contains("pivots", F.col("main")), F.lit(False))
+    loose = stored(in_large.join(main, "hub", "left").groupBy("hub", "id").agg(F.max(tied).alias("tied"))
+                   .where("not tied").select("hub", "id"), "loose")
+    strips = loose.groupBy("hub").agg(F.ceil(F.count("*") / (BLOCK // 2)).alias("strips"))
+    left = sized.join(strips, "hub").withColumn("blocks", 2 * F.col("blocks"))
+    others = left.select("hub", "id", one_of(F.col("blocks")).alias("block"), F.explode(every(F.col("strips"))).alias("strip"))
+    again = left.join(loose, ["hub", "id"], "left_semi").select(
+        "hub", "id", F.explode(every(F.col("blocks"))).alias("block"), one_of(F.col("strips")).alias("strip"))
+    second = others.unionByName(again).distinct().select(
+        "hub", "id", F.lit(False).alias("pivot"), F.lit(False).alias("large"),
+        F.xxhash64("hub", "block", "strip").alias("task"))
+    return found.unionByName(compared(second, texts, width, percent)).where("id <> root").select(
+        F.col("root").alias("a"), F.col("id").alias("b"))
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
