@@ -107,6 +107,15 @@ def test_poisson_probabilities(spark, mean):
     assert abs(sum(1 - c for c in cdf) - mean) < 1e-6 * max(1, mean)
 
 
+def test_large_benchmarks_are_searched_in_parts(spark, documents, words, monkeypatch):
+    items = [(i, words(20, 300 + i)) for i in range(9)] + [(9, words(70, 309))]
+    docs = documents([(i, f"{words(30, i)} {text}") for i, text in items])
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(decontaminate, "MOST_WORDS", 50)
+    got = decontaminate.benchmark_matches(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got) == [(i, i, 0) for i in range(10)]
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-50, 50, (700, 6))

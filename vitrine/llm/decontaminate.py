@@ -8,7 +8,8 @@ a hash that close texts share with a known chance; several walks, and the many
 windows of an item, push the chance of at least one shared hash close to 1. The
 candidates are then aligned with the item and kept by their exact edit distance.
 
-The items' hashes are a table that every task holds; their number is checked.
+The items' hashes are a table that every task holds. Items with more words than
+such a table should hold are spread over several, each searched on its own.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.llm.tables import chunks, table
@@ -29,7 +32,7 @@ WORDS = re.compile(r"\w+")
 WALKS, SAMPLED, STRIDE = 4, 5, 4
 #: Longest walk; shorter items take shorter ones, about twice as long as the item.
 LONGEST_WALK = 24
-#: Words of all items together that an index may hold in every task.
+#: Words of its items that one index may hold in every task; a longer item has its own.
 MOST_WORDS = 2_000_000
 #: Characters of text searched at once.
 CHUNK_CHARACTERS = 2_000_000
@@ -161,17 +164,19 @@ def matches(index: BenchmarkIndex, texts: list[str],
             reached = low + end
 
 
-def build_index(items: DataFrame) -> BenchmarkIndex:
+def indexes(items: DataFrame) -> Iterator[BenchmarkIndex]:
+    """Indexes that hold every item between them; one without items if there are none."""
     rows = items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     found, total = [], 0
     for r in rows.toLocalIterator():
         words = words_of(r["text"])
-        total += len(words)
-        if total > MOST_WORDS:
-            raise ValueError(f"benchmark items hold more than {MOST_WORDS} words; search them in parts")
+        if found and total + len(words) > MOST_WORDS:
+            yield BenchmarkIndex(found)
+            found, total = [], 0
         if words:
             found.append((r["item_id"], words))
-    return BenchmarkIndex(sorted(found))
+            total += len(words)
+    yield BenchmarkIndex(found)
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -180,10 +185,17 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8
 
     Words are runs of letters, digits and underscores in lower case. Documents
     and items that are NULL or have no word match nothing; repeated rows are
-    searched each on their own; a NULL ``doc_id`` is kept.
+    searched each on their own; a NULL ``doc_id`` is kept. ``docs`` is read once
+    for every ``MOST_WORDS`` words of the items.
     """
-    index = docs.sparkSession.sparkContext.broadcast(build_index(items))
+    context = docs.sparkSession.sparkContext
+    return reduce(DataFrame.unionByName, [
+        indexed_matches(docs, context.broadcast(index), dict(items.dtypes)["item_id"], similarity)
+        for index in indexes(items)])
 
+
+def indexed_matches(docs: DataFrame, index: Broadcast[BenchmarkIndex], item_kind: str, similarity: float) -> DataFrame:
+    """The matches of one index's items."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = index.value
         for batch in batches:
@@ -194,9 +206,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8
                           for doc, i, *place in matches(known, texts[first:last], similarity)]
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "start_word", "end_word", "edits"])
 
-    kinds = dict(docs.dtypes)["doc_id"], dict(items.dtypes)["item_id"]
     return docs.select("doc_id", "text").mapInPandas(
-        search, f"doc_id {kinds[0]}, item_id {kinds[1]}, start_word int, end_word int, edits int")
+        search, f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {item_kind}, start_word int, end_word int, edits int")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
