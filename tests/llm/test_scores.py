@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import numpy as np
 import pytest
@@ -107,6 +108,20 @@ def test_poisson_probabilities(spark, mean):
     assert abs(sum(1 - c for c in cdf) - mean) < 1e-6 * max(1, mean)
 
 
+def test_benchmark_matches_find_items_with_all_edits_that_similarity_allows(spark, documents, words):
+    rng, items, rows, want = random.Random(4), [], [], set()
+    for i in range(300):
+        text = words(15 + i % 6 if i < 200 else 25 + i % 40, 1000 + i).split()
+        items.append((i, " ".join(text)))
+        edits = len(text) // 5
+        for place in sorted(rng.sample(range(len(text)), edits), reverse=True):
+            text[place:place + 1] = rng.choice([["EDIT"], [], [text[place], "EDIT"]])
+        rows.append((i, " ".join([words(i % 7 + 1, i), *text, words(9, 500 + i)])))
+        want.add((i, i))
+    got = decontaminate.benchmark_matches(documents(rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want
+
+
 def test_large_benchmarks_are_searched_in_parts(spark, documents, words, monkeypatch):
     items = [(i, words(20, 300 + i)) for i in range(9)] + [(9, words(70, 309))]
     docs = documents([(i, f"{words(30, i)} {text}") for i, text in items])

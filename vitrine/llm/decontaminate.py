@@ -1,15 +1,13 @@
 """Find benchmark items inside documents, edits included.
 
-A random walk over the words of a text (CGK embedding) stays on a word or moves
-on, as a hash of the step and the word says. Two texts that differ by few edits
-walk in step again soon after each edit, so their edit distance turns into a
-small Hamming distance between the walks. Sampling a few steps of the walks gives
-a hash that close texts share with a known chance; several walks, and the many
-windows of an item, push the chance of at least one shared hash close to 1. The
-candidates are then aligned with the item and kept by their exact edit distance.
-
-The items' hashes are a table that every task holds. Items with more words than
-such a table should hold are spread over several, each searched on its own.
+An item that may have ``k`` edits is cut into ``k + 1`` pieces. However the edits
+fall, they leave one piece whole, so every place where the item occurs holds a run
+of words equal to one of its pieces. A table from the pieces' hashes to their items
+names the candidates of a document; they are aligned with the item and kept by
+their exact edit distance. Nothing within reach is missed.
+
+The pieces are a table that every task holds. Items with more words than such a
+table should hold are spread over several, each searched on its own.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -28,97 +25,79 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.llm.tables import chunks, table
 
 WORDS = re.compile(r"\w+")
-#: Walks per window, steps sampled of each, and words between two windows of a document.
-WALKS, SAMPLED, STRIDE = 4, 5, 4
-#: Longest walk; shorter items take shorter ones, about twice as long as the item.
-LONGEST_WALK = 24
 #: Words of its items that one index may hold in every task; a longer item has its own.
 MOST_WORDS = 2_000_000
 #: Characters of text searched at once.
 CHUNK_CHARACTERS = 2_000_000
 
 
-@dataclass(frozen=True)
-class Walk:
-    """One random walk: for each step and word number, whether to move on."""
-
-    length: int
-    moves: np.ndarray
-    sampled: list[int]
-
-    def hashes(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of the sampled steps for the windows at ``starts``, and which
-        windows have one: those where no sampled word is unknown (0)."""
-        alive, at = np.arange(len(starts)), starts.copy()
-        hashed = np.zeros(len(starts), np.uint64)
-        for step in range(self.sampled[-1] + 1):
-            symbols = words[np.minimum(at, len(words) - 1)]
-            if step in self.sampled:
-                known = symbols > 0
-                alive, at, symbols = alive[known], at[known], symbols[known]
-                hashed = (hashed[known] + symbols.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            at += self.moves[step, symbols]
-        return alive, hashed
+def words_of(text: str) -> list[str]:
+    return WORDS.findall(text.lower())
 
 
-def random_walk(length: int, vocabulary: int, seed: int) -> Walk:
-    rng = np.random.default_rng([length, seed])
-    sampled = np.sort(rng.choice(length, min(SAMPLED, length), replace=False))
-    return Walk(length, rng.integers(0, 2, (length, vocabulary + 1), np.int8), sampled.tolist())
+def most_edits(length: int, similarity: float) -> int:
+    """Edits that an item of ``length`` words may have; one word at least is left."""
+    return min(length - 1, int(length * (1 - similarity) + 1e-9))
 
 
-def words_of(text: str) -> list[str]:
-    return WORDS.findall(text.lower())
+def run_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words from each of ``starts``."""
+    hashed = np.zeros(len(starts), np.uint64)
+    for i in range(length):
+        hashed = (hashed + words[starts + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return hashed
 
 
-@dataclass
 class BenchmarkIndex:
-    """Hashes of every window of every item, by walk."""
+    """Items as numbered words, and the hashes of their pieces by length."""
 
-    items: list[tuple[int, list[str]]]
-    number_of: dict[str, int] = field(default_factory=dict)
-    walks: list[tuple[Walk, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    def __post_init__(self):
-        for _, words in self.items:
+    def __init__(self, items: list[tuple[object, list[str]]], similarity: float):
+        self.ids = [item_id for item_id, _ in items]
+        self.number_of: dict[str, int] = {}
+        for _, words in items:
             for w in words:
                 self.number_of.setdefault(w, len(self.number_of) + 1)
-        self.numbered = [self.numbers(words) for _, words in self.items]
-        by_length: dict[int, list[int]] = {}
-        for i, (_, words) in enumerate(self.items):
-            length = next(n for n in (LONGEST_WALK, 12, 6, 3, 1) if n <= max(1, 1.7 * len(words)))
-            by_length.setdefault(length, []).append(i)
-        for length, members in by_length.items():
-            for seed in range(WALKS):
-                walk = random_walk(length, len(self.number_of), seed)
-                found = [self._windows(walk, i) for i in members]
-                hashed, item, start = (np.concatenate(x) for x in zip(*found))
-                order = np.argsort(hashed, kind="stable")
-                self.walks.append((walk, hashed[order], item[order], start[order]))
+        self.items = [self.numbers(words) for _, words in items]
+        self.most = [most_edits(len(words), similarity) for _, words in items]
+        pieces: dict[int, list[tuple[int, int]]] = {}
+        for i, (words, most) in enumerate(zip(self.items, self.most)):
+            cuts = [len(words) * n // (most + 1) for n in range(most + 2)]
+            for first, last in zip(cuts, cuts[1:]):
+                pieces.setdefault(last - first, []).append((i, first))
+        #: by length: hashes in their order, with the item and the place in it of each
+        self.pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        begins = np.cumsum([0, *map(len, self.items)])
+        joined = np.concatenate([*self.items, np.zeros(0, np.int32)])
+        for length, places in pieces.items():
+            item, first = np.array(places, np.int32).T
+            hashed = run_hashes(joined, begins[item] + first, length)
+            order = np.argsort(hashed, kind="stable")
+            self.pieces[length] = hashed[order], item[order], first[order]
 
     def numbers(self, words: list[str]) -> np.ndarray:
+        """Numbers of the words, 0 for those of no item."""
         get = self.number_of.get
         return np.array([get(w, 0) for w in words], np.int32)
 
-    def _windows(self, walk: Walk, i: int):
-        words = np.append(self.numbered[i], 0)
-        alive, hashed = walk.hashes(words, np.arange(len(words) - 1))
-        return hashed, np.full(len(alive), i), alive
-
     def candidates(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Distinct triples of a document's number, an item's number and where the
         item would start in ``words``, which holds the documents up to ``ends``."""
         triples = [np.zeros((0, 3), np.int64)]
         every = np.flatnonzero(words)
-        for walk, known, item, start in self.walks:
-            starts = every if walk.length < LONGEST_WALK else every[every % STRIDE == 0]
-            alive, hashed = walk.hashes(words, starts)
-            first, last = np.searchsorted(known, hashed), np.searchsorted(known, hashed, "right")
-            n = last - first
-            window = starts[alive[np.repeat(np.arange(len(hashed)), n)]]
-            entry = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        # known words from each place on, up to the end of its document
+        stops = np.unique(np.concatenate([np.flatnonzero(words == 0), ends]))
+        room = stops[np.searchsorted(stops, every, "right")] - every
+        for length, (known, item, offset) in self.pieces.items():
+            starts = every[room >= length]
+            hashed = run_hashes(words, starts, length)
+            first = np.searchsorted(known, hashed)
+            hit = known[np.minimum(first, len(known) - 1)] == hashed
+            starts, hashed, first = starts[hit], hashed[hit], first[hit]
+            n = np.searchsorted(known, hashed, "right") - first
+            entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            window = np.repeat(starts, n)
             triples.append(np.stack([
-                np.searchsorted(ends, window, "right"), item[entry], window - start[entry]], axis=1))
+                np.searchsorted(ends, window, "right"), item[entry], window - offset[entry]], axis=1))
         return np.unique(np.concatenate(triples), axis=0)
 
 
@@ -140,20 +119,18 @@ def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(begin[end]), end
 
 
-def matches(index: BenchmarkIndex, texts: list[str],
-            similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
+def matches(index: BenchmarkIndex, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
     """Number of the text, number of the item, start, end and edits of each place."""
     numbers = [index.numbers(words_of(t)) for t in texts]
     ends = np.cumsum([len(n) for n in numbers])
     reached, last = 0, None
     for doc, i, at in index.candidates(np.concatenate(numbers), ends).tolist():
-        words, item = numbers[doc], index.numbered[i]
+        words, item, most = numbers[doc], index.items[i], index.most[i]
         at -= int(ends[doc]) - len(words)
         if last != (doc, i):
             reached, last = 0, (doc, i)
         if at + len(item) // 2 < reached:
             continue  # inside the stretch just found
-        most = int(len(item) * (1 - similarity) + 1e-9)
         low = max(0, at - most)
         stretch = words[low:at + len(item) + most]
         if (Counter(item.tolist()) & Counter(stretch.tolist())).total() < len(item) - most:
@@ -164,19 +141,19 @@ def matches(index: BenchmarkIndex, texts: list[str],
             reached = low + end
 
 
-def indexes(items: DataFrame) -> Iterator[BenchmarkIndex]:
+def indexes(items: DataFrame, similarity: float) -> Iterator[BenchmarkIndex]:
     """Indexes that hold every item between them; one without items if there are none."""
     rows = items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     found, total = [], 0
     for r in rows.toLocalIterator():
         words = words_of(r["text"])
         if found and total + len(words) > MOST_WORDS:
-            yield BenchmarkIndex(found)
+            yield BenchmarkIndex(found, similarity)
             found, total = [], 0
         if words:
             found.append((r["item_id"], words))
             total += len(words)
-    yield BenchmarkIndex(found)
+    yield BenchmarkIndex(found, similarity)
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -190,11 +167,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8
     """
     context = docs.sparkSession.sparkContext
     return reduce(DataFrame.unionByName, [
-        indexed_matches(docs, context.broadcast(index), dict(items.dtypes)["item_id"], similarity)
-        for index in indexes(items)])
+        indexed_matches(docs, context.broadcast(index), dict(items.dtypes)["item_id"])
+        for index in indexes(items, similarity)])
 
 
-def indexed_matches(docs: DataFrame, index: Broadcast[BenchmarkIndex], item_kind: str, similarity: float) -> DataFrame:
+def indexed_matches(docs: DataFrame, index: Broadcast[BenchmarkIndex], item_kind: str) -> DataFrame:
     """The matches of one index's items."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = index.value
@@ -202,8 +179,8 @@ def indexed_matches(docs: DataFrame, index: Broadcast[BenchmarkIndex], item_kind
             found = []
             texts = batch["text"].where(batch["text"].notna(), "").tolist()
             for first, last in chunks([len(t) for t in texts], CHUNK_CHARACTERS) if known.items else ():
-                found += [(batch["doc_id"].iloc[first + doc], known.items[i][0], *place)
-                          for doc, i, *place in matches(known, texts[first:last], similarity)]
+                found += [(batch["doc_id"].iloc[first + doc], known.ids[i], *place)
+                          for doc, i, *place in matches(known, texts[first:last])]
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "start_word", "end_word", "edits"])
 
     return docs.select("doc_id", "text").mapInPandas(
