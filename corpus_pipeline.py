@@ -3,7 +3,8 @@
 ``STAGES`` names the steps in their order. Each takes the documents that the step
 before it wrote and returns those it keeps; all but the last return the columns of
 ``documents``. ``run`` writes the result of each step, so a lost executor never
-costs more than one step.
+costs more than one step. Steps tell rows apart by a number of their own, not by
+``doc_id``, which can be NULL or repeated.
 """
 
 from __future__ import annotations
@@ -15,6 +16,23 @@ from vitrine.llm import decontaminate, line_duplicates, mixing, near_duplicates,
 from vitrine.llm.tables import stored, table, unbounded
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row as ``doc_id``, and the id itself as
+    ``_id``. The numbers are written, so they are the same on every read."""
+    rows = docs.withColumn("_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id())
+    return stored(rows, "rows")
+
+
+def named(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of numbered rows, with their ids back in place."""
+    return rows.withColumn("doc_id", F.col("_id")).select(*columns)
+
+
+def without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Numbered rows of which ``found`` doesn't hold the number."""
+    return rows.join(unbounded(found.select("doc_id").distinct()), "doc_id", "left_anti")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from ``labels``."""
     labelled = quality.labelled_sample(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
@@ -24,22 +42,24 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines seen earlier; those with nothing left go."""
-    left = line_duplicates.drop_seen_lines(docs)
-    return (left.where((F.size("dropped_lines") == 0) | (F.trim("text") != ""))
+    left = line_duplicates.drop_seen_lines(numbered(docs))
+    left = (left.where((F.size("dropped_lines") == 0) | (F.trim("text") != ""))
             .withColumn("n_chars", F.when(F.size("dropped_lines") == 0, F.col("n_chars"))
-                        .otherwise(F.length("text")).cast("long")).select(*docs.columns))
+                        .otherwise(F.length("text")).cast("long")))
+    return named(left, docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(unbounded(copies), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    return named(without(rows, near_duplicates.near_duplicates(rows).where("not kept")), docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of ``benchmark``."""
-    found = decontaminate.benchmark_matches(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(unbounded(found.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    found = decontaminate.benchmark_matches(rows, table(spark, sf_dir, "benchmark"))
+    return named(without(rows, found), docs.columns)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -164,3 +164,25 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, sample_dir, odd_docume
     for docs in (odd_documents, documents([])):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, docs, sample_dir).count() >= 0
+
+
+def test_pipeline_stages_tell_rows_without_an_id_of_their_own_apart(spark, sample_dir, odd_documents, documents, words):
+    def left(stage, docs):
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, sample_dir).collect()), key=repr)
+
+    odd = [(r.doc_id, r.text) for r in odd_documents.collect()]
+    long_text = max((t for _, t in odd if t), key=len)
+    once = [row for row in odd if row[1] not in ("same row", long_text)]
+    assert left(corpus_pipeline.without_benchmarks, odd_documents) == sorted(odd, key=repr)
+    # of equal texts, one row stays
+    kept = left(corpus_pipeline.one_of_each_group, odd_documents)
+    assert [row for row in kept if row in once] == sorted(once, key=repr)
+    assert sorted(t for _, t in kept if t in ("same row", long_text)) == sorted(["same row", long_text])
+
+    item = spark.read.parquet(f"{sample_dir}/benchmark.parquet").first().text
+    clean = words(40, 1)
+    assert left(corpus_pipeline.without_benchmarks, documents(
+        [(None, f"{words(9, 2)} {item}"), (None, clean), (1, item), (1, clean)])) == [(1, clean), (None, clean)]
+    for stage in (corpus_pipeline.new_lines, corpus_pipeline.one_of_each_group):
+        for doc_id in (None, 1):
+            assert left(stage, documents([(doc_id, clean), (doc_id, clean)])) == [(doc_id, clean)]
