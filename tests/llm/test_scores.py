@@ -160,10 +160,23 @@ def test_pipeline_stages(spark, sample_dir):
     assert corpus_pipeline.mixture(spark, docs, sample_dir).columns == [*columns, "copy"]
 
 
-def test_pipeline_stages_take_odd_and_empty_tables(spark, sample_dir, odd_documents, documents):
-    for docs in (odd_documents, documents([])):
-        for _, stage in corpus_pipeline.STAGES:
-            assert stage(spark, docs, sample_dir).count() >= 0
+def test_pipeline_stages_keep_columns_of_any_name(spark, sample_dir, words):
+    """Clean documents pass every step with all their values."""
+    names = ["_id", "_source", "score", "predicted", "dropped_lines", "row", "file", "_metadata", "number", "order"]
+    clean = [r.text for r in spark.read.parquet(f"{sample_dir}/documents.parquet").join(
+        spark.read.parquet(f"{sample_dir}/labels.parquet").where("quality = 1"), "doc_id").limit(5).collect()]
+    rows = [(i, f"{text} {words(12, i)}", "web", *[f"{name} {i}" for name in names]) for i, text in enumerate(clean)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    for _, stage in (corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[2], corpus_pipeline.STAGES[4]):
+        got = stage(spark, docs, sample_dir)
+        assert got.columns[:len(docs.columns)] == docs.columns
+        assert {tuple(r)[:len(docs.columns)] for r in got.collect()} <= set(rows)
+    assert sorted(map(tuple, corpus_pipeline.as_they_were(corpus_pipeline.numbered(docs), docs.columns).collect())) == rows
+
+
+def test_pipeline_stages_take_empty_tables(spark, sample_dir, documents):
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, documents([]), sample_dir).collect() == []
 
 
 def test_pipeline_stages_tell_rows_without_an_id_of_their_own_apart(spark, sample_dir, odd_documents, documents, words):

@@ -76,16 +76,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total_factor:
         F.col("source").alias("_source"), poisson_cdf(F.col("rate")).alias("_cdf")), "rates")
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    kept = [c for c in docs.columns if c != "copy"]
     draw = unit_hash(F.lit(seed), F.col("doc_id"), F.col("text"))
-    copies = F.size(F.filter("_cdf", lambda p: p <= F.col("_draw")))
-    order = F.xxhash64(F.lit(seed), F.lit("order"), F.col("doc_id"), F.col("copy"))
-    return (docs.select(*kept, draw.alias("_draw"))
-            .join(rates, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("_copies", copies).where("_copies > 0")
-            .select(*kept, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("copy"))
-            .withColumn("_order", order)
-            .repartition("_order").sortWithinPartitions("_order").drop("_order"))
+    copies = F.size(F.filter("_cdf", lambda p: p <= F.col("draw")))
+    order = F.xxhash64(F.lit(seed), F.lit("order"), F.col("row.doc_id"), F.col("row.text"), F.col("copy"))
+    return (docs.select(F.struct(*[c for c in docs.columns if c != "copy"]).alias("row"), draw.alias("draw"))
+            .join(rates, F.col("row.source").eqNullSafe(F.col("_source")))
+            .withColumn("copies", copies).where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+            .withColumn("order", order)
+            .repartition("order").sortWithinPartitions("order").select("row.*", "copy"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

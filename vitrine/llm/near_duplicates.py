@@ -89,6 +89,7 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
         held = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - first)), np.float32)
         held[row[part], column[part] - first] = 1
         common += held @ held.T
+    common = common.astype(np.float64)  # counts fit 32 bits, a hundredfold of them may not
     return 100 * common >= percent * (sizes[:, None] + sizes - common)
 
 
