@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from vitrine.plans import offers
+from vitrine.plans import offers, restocks
 
 SOURCE = ("source_id string, store string, store_rank int, profile string, target string, source_rank int, "
           "url string, base_url string, image_prefix string")
@@ -88,3 +88,42 @@ def test_delisted_products(spark, folder):
                        ("B_collection_sheet", "10", "b", "r1", None, True)]
     land([response(9, "r6", None, status=404)])
     assert ("A_sale_sheet", "7", "a", "r6", "r5", False) in found()
+
+
+def test_markdowns_against_earlier_prices(spark, scratch):
+    rows = [response(1, "r1", feed((1, "900"), (2, "1500"), (3, "50"))), response(2, "r2", feed((1, "800"), (3, "0"))),
+            response(3, "r3", feed((1, "850", "990"), (2, "600"), (3, "70"), (4, "1200"), (5, "1"), ("", "2"))),
+            response(4, "r3", feed((9, "1")), attempt=0), response(5, "r1", feed((6, "1")), store="b"),
+            response(6, "r2", None, store="b", status=500)]
+    spark.createDataFrame(rows, RESPONSE).write.parquet(f"{scratch}/landed_responses.parquet")
+    got = sorted(tuple(r)[1:] for r in offers.verify_markdowns(spark, scratch).collect())
+    assert got == [("1", "r3", 1200.0, 850.0, 800.0, 900.0, 29.17, -6.25, False),
+                   ("2", "r3", 1200.0, 600.0, 1500.0, 1500.0, 50.0, 60.0, True),
+                   ("3", "r3", 1200.0, 70.0, 0.0, 50.0, 94.17, None, False),
+                   ("5", "r3", 1200.0, 1.0, None, None, 99.92, None, None)]
+
+
+def test_restocks_by_profile(spark, scratch):
+    def product(*variants):
+        return {"id": 1, "variants": [{"title": t, **stock} for t, stock in variants]}
+
+    def land(n, run, store, *variants, kind="feed"):
+        if kind == "search":
+            escaped = json.dumps(product(*variants)["variants"]).replace('"', "&quot;")
+            return response(n, run, json.dumps({"results": [{"id": 1, "ss_variants": escaped}]}), store, kind)
+        doc = product(*variants)
+        return response(n, run, json.dumps({"products": [doc]} if kind == "feed" else doc), store, kind)
+
+    yes, no, word, left = {"available": True}, {"available": False}, {"available": "false"}, {"inventory_quantity": 2}
+    rows = [land(1, "r1", "m", ("S", no), ("M", yes), (" ", yes)), land(2, "r2", "m", ("M", yes)),
+            land(3, "r3", "m", (" S ", word), ("M", no), ("M", yes), (" ", no)),
+            land(4, "r1", "s", ("S", word), kind="product_doc"), land(5, "r2", "s", ("S", left)),
+            land(6, "r1", "q", ("S", {"qty": 1}), kind="search"), land(7, "r2", "q", ("S", {"qty": 0}), kind="search"),
+            land(8, "r1", "x", ("S", yes)), land(9, "r2", "x", ("S", no))]
+    spark.createDataFrame(rows, RESPONSE).write.parquet(f"{scratch}/landed_responses.parquet")
+    profiles = {"m": "multi_collection", "s": "strict_list", "q": "search_api"}
+    spark.createDataFrame([(s, s, 1, p, "sale", 1, "u", "b", "S_X_") for s, p in profiles.items()],
+                          SOURCE).write.parquet(f"{scratch}/feed_sources.parquet")
+    assert sorted(tuple(r) for r in restocks.report_restocks(spark, scratch).collect()) == [
+        ("m", "1", "S", "r3", "r1", "restocked"), ("q", "1", "S", "r2", "r1", "sold_out"),
+        ("s", "1", "S", "r2", "r1", "restocked")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import loose as L
 from ..functions import urls
-from ..functions.money import parse_units
+from ..functions.money import parse_units, percent_off
 from ..functions.text import is_blank, strip
 from ..session import work_dir
 from ..sources import feeds, landed
@@ -50,16 +50,19 @@ def response_offers(responses: DataFrame) -> DataFrame:
     return rows.select(*landed.REQUEST_KEY, "store", "attempt", "response_id", offers.alias("offers"))
 
 
-def offer_history(tries: DataFrame) -> DataFrame:
-    """One row per stretch of runs in which a product kept its prices.
+def offers_per_run(tries: DataFrame) -> DataFrame:
+    """Lowest price and highest compare-at price of each product in each run. Ids that are missing,
+    blank or 0 name no product."""
+    return (tries.select("store", "run_id", F.inline("offers"))
+            .where(~is_blank(F.col("product_id")) & (F.col("product_id") != "0"))
+            .groupBy("store", "product_id", "run_id")
+            .agg(F.min("sale_price").alias("sale_price"), F.max("original_price").alias("original_price")))
 
-    A run without the product does not end a stretch. Ids that are missing, blank
-    or 0 name no product.
-    """
-    per_run = (tries.select("store", "run_id", F.inline("offers"))
-               .where(~is_blank(F.col("product_id")) & (F.col("product_id") != "0"))
-               .groupBy("store", "product_id", "run_id")
-               .agg(F.min("sale_price").alias("sale_price"), F.max("original_price").alias("original_price")))
+
+def offer_history(tries: DataFrame) -> DataFrame:
+    """One row per stretch of runs in which a product kept its prices. A run
+    without the product does not end a stretch."""
+    per_run = offers_per_run(tries)
     runs = Window.partitionBy("store", "product_id").orderBy("run_id")
     same = F.lag("run_id").over(runs).isNotNull()
     for price in ("sale_price", "original_price"):
@@ -161,3 +164,30 @@ def find_delisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return (keys.join(runs, "store").join(listed_keys(t), ["store", "merge_key"], "left")
             .where("last_listed_run is null or last_listed_run < latest_run")
             .select("tab", "merge_key", "store", "latest_run", "last_listed_run", "certain"))
+
+
+# --------------------------------------------------------------------------
+# Markdowns
+
+
+def verify_markdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that their store's latest run shows as marked down, with the prices asked for them
+    in earlier runs.
+
+    ``claimed_discount`` follows from the original price that the store names, ``real_discount``
+    from the lowest price it asked before. ``ever_asked`` tells whether any earlier price reached
+    the original price. Products without an earlier price have NULLs there.
+    """
+    t = Tables(spark, data_dir)
+    asked = offers_per_run(stream.best_tries(response_offers(t.responses)))
+    latest = t.responses.groupBy("store").agg(F.max("run_id").alias("latest_run"))
+    now, before = F.col("run_id") == F.col("latest_run"), F.when(F.col("run_id") < F.col("latest_run"), F.col("sale_price"))
+    priced = asked.join(latest, "store").groupBy("store", "product_id", F.col("latest_run").alias("run_id")).agg(
+        F.max(F.when(now, F.col("original_price"))).alias("original_price"),
+        F.max(F.when(now, F.col("sale_price"))).alias("sale_price"),
+        F.min(before).alias("lowest_before"), F.max(before).alias("highest_before"))
+    discount = lambda price: F.when(F.col(price) != 0, percent_off(F.col(price), F.col("sale_price")))
+    return priced.where("sale_price < original_price").select(
+        "store", "product_id", "run_id", "original_price", "sale_price", "lowest_before", "highest_before",
+        discount("original_price").alias("claimed_discount"), discount("lowest_before").alias("real_discount"),
+        (F.col("highest_before") >= F.col("original_price")).alias("ever_asked"))
