@@ -1,53 +1,102 @@
-"""Publishing run by run survives a stop: resuming from the written versions
-gives the same store tables as one uninterrupted pass, and no run is
-published twice."""
+"""Publishing to a lasting root: runs in any order, stops and repeated calls give the same store
+tables, and the asset store holds no name twice."""
 
 from __future__ import annotations
 
-import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from vitrine.plans import refresh, streams
-from vitrine.sources import sinks
+from vitrine.plans import feed_rows, publishing, refresh
+from vitrine.sources.asset_store import AssetStore
+from vitrine.sources.published import PublishedTables
 from vitrine.tables import Tables
 
 
-def _final(spark, root):
-    cols = ["store", "target", "id", "merge_key", "sale_price", "price", "generation",
-            "last_fresh_run", "published_in"]
-    return sorted(spark.read.parquet(sinks.list_versions(spark, root)[-1]).select(*cols)
-                  .collect(), key=repr)
+def table_of(spark, t, root, number=None):
+    rows = publishing.published_rows(spark, publishing.store_tables(spark, t, root), number)
+    return sorted(map(repr, rows.drop("version").collect()))
 
 
-def test_resume_equals_one_pass(spark, sample_dir, scratch):
-    whole, resumed = os.path.join(scratch, "whole"), os.path.join(scratch, "resumed")
+def test_runs_in_any_order_equal_one_pass(spark, sample_dir, scratch):
     t = Tables(spark, sample_dir)
-    written = streams.publish_runs(spark, t, whole)
-    assert written == sorted(written) and len(written) >= 2
+    chosen = t.sources.where(F.col("profile").isin("multi_collection", "strict_list")).select("store").distinct()
+    stores = [r.store for r in chosen.collect()]
+    whole, parts = f"{scratch}/whole", f"{scratch}/parts"
+    added = publishing.publish_runs(spark, t, whole, stores=stores)
+    failed = {(r.run_id, r.store) for r in refresh.FAILED_STORES["strict_list"](t, None).collect()}
+    assert len(added) > 2 and {store for _, store in added} <= set(stores) and not failed & set(added)
 
-    stopped = Tables(spark, sample_dir)
-    stopped.__dict__["responses"] = t.responses.where(F.col("run_id") <= written[0])
-    assert streams.publish_runs(spark, stopped, resumed) == written[:1]
-    assert streams.publish_runs(spark, Tables(spark, sample_dir), resumed) == written[1:]
-    assert streams.publish_runs(spark, Tables(spark, sample_dir), resumed) == []
-    assert _final(spark, whole) == _final(spark, resumed)
+    last = max(run for run, _ in added)
+    tables = publishing.store_tables(spark, t, parts)
+    assert publishing.publish_runs(spark, t, parts, [last], stores) == [a for a in added if a[0] == last]
+    between, manifest = table_of(spark, t, parts), tables.manifest()
+    assert publishing.publish_runs(spark, t, parts, stores=stores) == [a for a in added if a[0] != last]
+    assert table_of(spark, t, parts) == table_of(spark, t, whole) != between
+    # the state before stays readable, and stores without an added run keep their files
+    assert table_of(spark, t, parts, number=2) == between
+    changed = {store for run, store in added if run != last}
+    assert all((entry == manifest.get(store)) == (store not in changed) for store, entry in tables.manifest().items())
+    assert publishing.publish_runs(spark, t, parts, stores=stores) == [] and max(tables.numbers()) == 3
 
 
-def test_failed_runs_leave_their_store_alone(spark, sample_dir, scratch):
-    root = os.path.join(scratch, "published")
-    t = Tables(spark, sample_dir)
-    runs = streams.publish_runs(spark, t, root)
-    failed = {(r.run_id, r.store) for f in refresh.FAILED_STORES.values() for r in f(t, runs).collect()}
-    final = spark.read.parquet(sinks.list_versions(spark, root)[-1])
-    published = {(r.published_in, r.store) for r in final.select("published_in", "store").distinct().collect()}
-    assert not published & failed
-
-
-def test_rows_that_share_a_key_are_carried_once(spark):
-    rows = spark.createDataFrame(
-        [("s", "/p/a", "first", (1, 1, 0)), ("s", "/p/a", "last", (1, 2, 0)), ("s", "/p/b", "old", None),
-         ("s", None, "keyless", None)],
-        "store string, merge_key string, title string, place struct<source_rank:int,page:int,pos:int>")
-    kept = refresh.last_per_key(rows, ["store", "merge_key"]).collect()
-    assert sorted((r.merge_key, r.title) for r in kept) == [("/p/a", "last"), ("/p/b", "old")]
+def test_merges_commute(spark):
+    rng = random.Random(5)
+    schema = "store string, target string, merge_key string, title string, fresh_run string, " \
+             "place struct<source_rank:int,page:int,pos:int,row_no:int>"
+    runs = {run: [("s", "sale", rng.choice([None, *"abcdef"]), f"{run}-{i}", run, (1, 1, i, 0)) for i in range(5)]
+            for run in ("r1", "r2", "r3")}
+    before = [("s", "sale", k, f"old-{k}", None, (0, 0, 0, i)) for i, k in enumerate("abcdefg")]
+
+    def after(*steps):
+        rows, newest = before, ""
+        for step in steps:
+            newest = max(newest, *step)
+            new = spark.createDataFrame(rows + [r for run in step for r in runs[run]], schema)
+            merged = publishing.merged_rows(new, spark.createDataFrame([("s", newest)], "store string, newest_run string"))
+            rows = [tuple(r) for r in merged.select("store", "target", "merge_key", "title", "fresh_run", "place").collect()]
+        return sorted(rows, key=repr)
+
+    want = []
+    for run in ("r1", "r2", "r3"):  # plain upserts in order: the last values at the first place
+        keys = {r[2] for r in runs[run]}
+        old = {}
+        for r in want or before:
+            old[r[2]] = (*r[:5], old.get(r[2], r)[5])
+        want = runs[run] + [r for k, r in old.items() if k is not None and k not in keys]
+    assert after(["r1"], ["r2"], ["r3"]) == sorted(want, key=repr)
+    for steps in ((["r3"], ["r1"], ["r2"]), (["r2"], ["r3", "r1"]), (["r1", "r2", "r3"],)):
+        assert after(*steps) == sorted(want, key=repr)
+
+
+def test_two_publications_cannot_follow_one_state(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "store string, x int")
+    tables = PublishedTables(spark, scratch, rows.schema)
+    assert tables.read(tables.manifest()).count() == 0
+    tables.publish(rows, {"a": ["r1"], "b": ["r1"]}, {}, 1)
+    state = tables.manifest()
+    tables.publish(rows.where("x = 1").withColumn("x", F.lit(5)), {"a": ["r2"]}, state, 2)
+    with pytest.raises(RuntimeError):
+        tables.publish(rows, {"b": ["r2"]}, state, 2)
+    assert {(r.store, r.x) for r in tables.read(tables.manifest()).collect()} == {("a", 5), ("b", 2)}
+
+
+def test_asset_store_takes_each_name_once(spark, sample_dir, scratch):
+    store = AssetStore(spark, f"{scratch}/small", buckets=4)
+    names = lambda *numbers: spark.createDataFrame([(f"S_{i}.jpg",) for i in numbers], "name string")
+    files = lambda *numbers: names(*numbers).withColumn("mime_type", F.lit("image/jpeg")).withColumn(
+        "content", F.col("name").cast("binary"))
+    assert store.stored_among(names(1)).count() == 0
+    store.append(files(*range(300)))
+    store.append(files(*range(500, 520)))
+    found = store.stored_among(names(*range(250, 900))).collect()
+    assert sorted(r.name for r in found) == sorted(f"S_{i}.jpg" for i in [*range(250, 300), *range(500, 520)])
+
+    root = f"{scratch}/assets"
+    added = feed_rows.store_new_assets(spark, sample_dir, root).collect()
+    stored = AssetStore(spark, root).files()
+    before = Tables(spark, sample_dir).assets
+    assert added and stored.count() == len(added) + before.count() == stored.select("name").distinct().count()
+    assert stored.join(before, ["name", "mime_type", "content"]).count() == before.count()
+    assert feed_rows.store_new_assets(spark, sample_dir, root).count() == 0

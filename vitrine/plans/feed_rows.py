@@ -13,7 +13,8 @@ from ..functions import urls
 from ..functions.text import is_blank, strip
 from ..operators import assets, dedupe, stock
 from ..session import work_dir
-from ..sources import feeds, sinks
+from ..sources import feeds
+from ..sources.asset_store import AssetStore
 from ..tables import Tables
 from . import refresh, store_tables as S
 from .pages import discovered_products, with_cent_docs
@@ -128,15 +129,21 @@ def merge_snapshot(spark: SparkSession, data_dir: str, run_id: str | None = None
                      .alias("origin"), "sale_price")
 
 
-def store_new_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New image files of every fresh row of every run, appended to the
-    asset store; names already stored are never written."""
+def store_new_assets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Image files of the fresh rows of every run, added to the asset store under
+    ``root`` unless their name is taken. Lists the files that this call added.
+
+    A new store starts with the files of ``stored_assets``. With a lasting
+    ``root``, each call adds to what the calls before it left there.
+    """
     t = Tables(spark, data_dir)
-    resolved = refresh.with_images(t, S.fresh_rows(t))
-    new = assets.new_assets(resolved, t.downloads, t.assets,
-                            ["store_rank", "run_id", "target", "source_rank", "page", "pos"])
-    root = work_dir(spark, "assets")
-    sinks.append_assets(new, root)
-    stored = spark.read.parquet(root)
-    return stored.select("name", "mime_type",
-                         F.length("content").cast("bigint").alias("content_length"))
+    store = AssetStore(spark, root or work_dir(spark, "asset-store"))
+    if store.files().isEmpty():
+        store.append(t.assets)
+    order = ["store_rank", "run_id", "target", "source_rank", "page", "pos"]
+    shown = refresh.persist(spark, refresh.with_images(t, S.fresh_rows(t)).where("image <> ''").select(
+        "image", "image_url", "first_ok_download_id", *order), "shown-images")
+    stored = store.stored_among(shown.select(F.col("image").alias("name")).distinct())
+    new = refresh.persist(spark, assets.new_assets(shown, t.downloads, stored, order), "new-images")
+    store.append(new)
+    return new.select("name", "mime_type", F.length("content").cast("bigint").alias("content_length"))

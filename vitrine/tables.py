@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 # Catalyst's constraint propagation derives predicates from every filter and
@@ -35,6 +37,15 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
+    def part(self, runs: Collection[str] | None = None, stores: Collection[str] | None = None) -> Tables:
+        """The same tables, with the landed responses of the given runs and stores only."""
+        part = Tables(self.spark, self.data_dir)
+        part.responses = self.responses
+        for column, names in (("run_id", runs), ("store", stores)):
+            if names is not None:
+                part.responses = part.responses.where(F.col(column).isin(*names))
+        return part
+
     @cached_property
     def sources(self) -> DataFrame:
         return self.read("feed_sources")
