@@ -128,12 +128,13 @@ def export_lines(grid: DataFrame, target: str) -> DataFrame:
     return header.unionByName(body)
 
 
-def export_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every store table as text lines with its exact header, written as a
-    new complete version; the previous version stays readable."""
+def export_store_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every store table as text lines with its exact header, written as a new
+    complete version under ``root`` (default: a new folder). Versions that
+    earlier calls left there stay readable."""
     g = Tables(spark, data_dir).grid
     lines = export_lines(g, "sale").unionByName(export_lines(g, "collection"))
-    root = work_dir(spark, "store-tables")
+    root = root or work_dir(spark, "store-tables")
     sinks.write_snapshot_version(lines, root, partition_by=None)
     return sinks.read_latest(spark, root)
 
