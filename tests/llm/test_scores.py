@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from vitrine.llm import decontaminate, language, licenses, mixing, quality, token_counts, topk
+from vitrine.llm.license_texts import license_templates
 
 
 def test_token_counts_equal_the_tokenizer(documents, odd_documents, spark, sample_dir):
@@ -40,6 +42,33 @@ def test_language_on_held_out_documents(spark, small_dir, documents, odd_documen
     assert {r.lang_pred for r in language.identify_languages(odd_documents, None).collect()} == {"und"}
 
 
+def test_languages_seen_in_one_long_text_are_learned(spark, small_dir, documents):
+    """Made-up languages, each with letters or endings of its own."""
+    def text(letters, n, seed):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(n))
+
+    common = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    rare = {"x1": "αβγδεζηθ", "x2": "абвгдежз", "x3": "אבגדהוזח"}
+    free = iter(i for i in range(10_000_000, 10_000_100) if zlib.crc32(str(i).encode()) % 4 != 2)
+    rows = [(next(free), text(letters, 30_000, 1), lang) for lang, letters in rare.items()]
+    texts, langs = language.training_sample(common.unionByName(spark.createDataFrame(rows, common.schema)))
+    assert set(rare) <= set(langs) and max(map(len, texts)) <= 20_000
+    model = language.fit_languages(texts, langs)
+    best, _ = model.predict([text(letters, 50, 2) for letters in rare.values()])
+    assert [model.languages[b] for b in best] == list(rare)
+
+
+def test_many_languages_are_learned():
+    """260 made-up languages of three letters each."""
+    letters = [chr(0x4E00 + 3 * i) + chr(0x4E01 + 3 * i) + chr(0x4E02 + 3 * i) for i in range(260)]
+    texts = [" ".join(random.Random(seed).choices(known, k=80)) for known in letters for seed in (1, 2)]
+    names = [f"l{i:03}" for i in range(260)]
+    model = language.fit_languages(texts, [name for name in names for _ in (1, 2)])
+    best, _ = model.predict([" ".join(random.Random(3).choices(known, k=60)) for known in letters])
+    assert np.mean(best == np.arange(260)) > 0.97
+
+
 def test_quality_on_held_out_documents(spark, small_dir, odd_documents):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     scored = quality.document_quality(spark, small_dir).join(labels, "doc_id").where("held_out").collect()
@@ -72,19 +101,72 @@ def test_benchmark_matches_find_edited_items(spark, documents, words, odd_docume
 
 
 def test_license_matches(documents, words, odd_documents):
-    mit = licenses.TEMPLATES["MIT-text"]
+    mit = license_templates()["MIT"][0]
     rows = [(1, f"{words(30, 1)}\nReleased under the MIT License.\n{words(5, 2)}"),
             (2, mit.replace("free of charge", "at no charge")), (3, words(50, 3) + " license version the MIT"),
-            (4, "Licensed under CC BY-NC 4.0. " * 2)]
+            (4, "Licensed under CC BY-NC 4.0. " * 2), (5, "Released under the Foo License")]
     got = {(r.doc_id, r.license): r for r in licenses.license_matches(documents(rows)).collect()}
-    assert set(got) == {(1, "MIT"), (2, "MIT-text"), (4, "CC-BY-NC-4.0")}
+    assert set(got) == {(1, "MIT"), (2, "MIT"), (4, "CC-BY-NC-4.0")}
     place = got[1, "MIT"]
     assert rows[0][1][place.start:place.end] == "Released under the MIT License" and place.coverage == 1
-    assert 0.9 < got[2, "MIT-text"].coverage < 1
+    assert 0.9 < got[2, "MIT"].coverage < 1
     assert licenses.license_matches(documents(rows)).where("doc_id = 4").count() == 2
     assert licenses.license_matches(odd_documents).count() == 0
 
 
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU %s as published by
+the Free Software Foundation, either version %s of the License, or
+(at your option) any later version."""
+
+
+@pytest.mark.parametrize("text, license", [
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3", "GPL-3.0"),
+    ("It is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    (GNU_HEADER % ("General Public License", 2), "GPL-2.0"),
+    (GNU_HEADER % ("General Public License", 3), "GPL-3.0"),
+    (GNU_HEADER % ("Lesser General Public License", 2.1), "LGPL-2.1"),
+    (GNU_HEADER % ("Lesser General Public License", 3), "LGPL-3.0"),
+    (GNU_HEADER % ("Affero General Public License", 3), "AGPL-3.0"),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991", "GPL-2.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.", "CC-BY-NC-3.0"),
+    ("Licensed under CC BY 4.0", "CC-BY-4.0"), ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"), ("Licensed under CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"),
+    ("# SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+    (license_templates()["BSD-2-Clause"][0], "BSD-2-Clause"), (license_templates()["BSD-3-Clause"][0], "BSD-3-Clause"),
+    (license_templates()["Apache-2.0"][0], "Apache-2.0"),
+])
+def test_licenses_of_a_family_are_told_apart(words, text, license):
+    index = licenses.TemplateIndex(license_templates())
+    found = licenses.find_templates(index, f"{words(40, 1)}\n{text}\n{words(40, 2)}", 0.8)
+    assert [name for name, *_ in found] == [license]
+
+
+def test_coverage_equals_the_longest_common_subsequence(words):
+    """Templates with words replaced, left out and put in, among other text."""
+    def common(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            last, row = row, [0]
+            for j, y in enumerate(b):
+                row.append(last[j] + 1 if x == y else max(last[j + 1], row[-1]))
+        return row[-1]
+
+    rng = random.Random(6)
+    for seed in range(40):
+        template = words(60, seed)
+        changed = template.split()
+        for place in sorted(rng.sample(range(60), 8), reverse=True):
+            changed[place:place + 1] = rng.choice([["new"], [], [changed[place], "new"]])
+        text = " ".join([words(50, 900), *changed, words(50, 901)])
+        (found,) = licenses.find_templates(licenses.TemplateIndex({"own": [template]}), text, 0.8)
+        assert found[1] == common(template.split(), text.split()) / 60
+        assert text[found[2]:found[3]].split()[0] in template and len(text[found[2]:found[3]].split()) <= len(changed)
+
+
 def test_mixture_reaches_its_weights(documents, words, spark, odd_documents):
     docs = documents([(i, words(5, i)) for i in range(4000)], source="a").unionByName(
         documents([(i, words(5, i)) for i in range(4000, 5000)], source="b"))

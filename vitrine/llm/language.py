@@ -72,15 +72,35 @@ class LanguageModel:
         return margins.argmax(axis=1), odds.max(axis=1) / odds.sum(axis=1)
 
 
+def common_substrings(texts: list[str], langs: list[str], features: int) -> np.ndarray:
+    """Hashes of the substrings that most texts of each language hold, the same
+    number for every language; between equals, those that occur more often."""
+    n_hashes = 1 << HASH_BITS
+    languages = sorted(set(langs))
+    chosen = np.zeros(n_hashes, bool)
+    for language in languages:
+        texts_with, times = np.zeros(n_hashes, np.int64), np.zeros(n_hashes, np.int64)
+        for text in (t for t, lang in zip(texts, langs) if lang == language):
+            found = np.concatenate([hashed for _, hashed in substrings([text])])
+            counts = np.bincount(found, minlength=n_hashes)
+            times += counts
+            texts_with += counts > 0
+        seen = np.flatnonzero(times)
+        order = np.lexsort((-times[seen], -texts_with[seen]))
+        chosen[seen[order[:max(64, features // len(languages))]]] = True
+    return np.flatnonzero(chosen)
+
+
 def fit_languages(texts: list[str], langs: list[str], landmarks: int = 300, features: int = 8_192,
                   ridge: float = 1e-3) -> LanguageModel:
-    """Fit on a sample that fits in memory; its first rows are the landmarks."""
+    """Fit on a sample that fits in memory. Languages take turns in giving a
+    landmark, and each gives one at least."""
     languages = sorted(set(langs))
-    n_hashes = 1 << HASH_BITS
-    frequency = presence(texts[:landmarks], np.arange(n_hashes), n_hashes).sum(axis=0)
-    chosen = np.argsort(-frequency, kind="stable")[:features]
-    chosen = chosen[frequency[chosen] > 0]
-    feature_of = np.full(n_hashes, len(chosen), np.int32)
+    order = pd.Series(langs).groupby(langs).cumcount().argsort(kind="stable")
+    texts, langs = [texts[i] for i in order], [langs[i] for i in order]
+    landmarks = max(landmarks, len(languages))
+    chosen = common_substrings(texts, langs, features)
+    feature_of = np.full(1 << HASH_BITS, len(chosen), np.int32)
     feature_of[chosen] = np.arange(len(chosen))
 
     found = presence(texts, feature_of, len(chosen))
@@ -101,18 +121,21 @@ def held_out() -> Column:
 
 
 def training_sample(docs: DataFrame, most: int = 3_000, longest: int = 20_000) -> tuple[list[str], list[str]]:
-    """Texts and languages of ``most`` documents at most, of up to ``longest``
-    characters each. Held-out rows are excluded. All languages (the 200 most
-    frequent, if there are more) get about the same number of documents, chosen by
-    a hash of their id."""
-    usable = docs.where(F.col("lang").isNotNull() & ~F.coalesce(held_out(), F.lit(True)))
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()
+    """Texts and languages of about ``most`` documents. Held-out rows are excluded.
+
+    Every language gets about the same number of documents, chosen by a hash of
+    id and text, and one at least. Repeated rows count once. Of a text with more than ``longest`` characters, a
+    stretch of that length is taken, whose place is chosen by the same hash.
+    """
+    usable = docs.where(F.col("lang").isNotNull() & ~F.coalesce(held_out(), F.lit(True)) & F.col("text").rlike(r"\p{L}"))
+    spread = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) / float(1 << 63)
+    counts = usable.groupBy("lang").agg(F.count("*").alias("n"), F.min(spread).alias("first")).collect()
     if not counts:
         return [], []
-    spread = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / float(1 << 63)
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], most / len(counts) / r["count"])])
-    rows = usable.where((spread < share[F.col("lang")]) & F.col("text").rlike(r"\p{L}") & (
-        F.length("text") <= longest)).select("text", "lang").limit(most).collect()
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], max(r["first"], most / len(counts) / r["n"]))])
+    start = F.floor(F.pmod(F.xxhash64("doc_id", "text"), F.greatest(F.lit(1), F.length("text") - longest + 1))).cast("int")
+    rows = usable.where(spread <= share[F.col("lang")]).select(
+        F.substring("text", start + 1, F.lit(longest)).alias("text"), "lang").distinct().collect()
     rows.sort(key=lambda r: hashlib.md5(r["text"].encode("utf-8", "surrogatepass")).digest())
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 

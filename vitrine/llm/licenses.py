@@ -6,6 +6,10 @@ template shares a kept run. An inverted index from these fingerprints to their
 places in the templates names the candidates of a document, each with the
 diagonal on which it would match. A banded alignment along that diagonal then
 says which part of the template the document holds, and where.
+
+Licenses of one family differ by a word or a number. The words of a license's name,
+such as its version, are therefore never among those that a match may lack, and of
+matches that overlap, the one with the fewest differences for its length is reported.
 """
 
 from __future__ import annotations
@@ -18,53 +22,33 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.llm.license_texts import license_templates
 from vitrine.llm.tables import table
 
 WORDS = re.compile(r"\w+")
 #: Words in a run, and runs in a window of which one is kept.
 RUN, WINDOW = 3, 3
-#: Diagonals on either side of a candidate's that an alignment may use.
+#: Diagonals on either side of a candidate's that an alignment may use: so many at
+#: most, and one for every four words, so that short notices in a row stay apart.
 BAND = 12
-#: Words of all templates together that an index may hold in every task.
-MOST_WORDS = 2_000_000
-
-#: Common notices and short licenses, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
-                    "International License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-           "without fee is hereby granted, provided that the above copyright notice and this "
-           "permission notice appear in all copies",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-                "software and associated documentation files (the \"Software\"), to deal in the "
-                "Software without restriction, including without limitation the rights to use, copy, "
-                "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are "
-                "permitted provided that the following conditions are met",
-}
-
 
 @dataclass
 class TemplateIndex:
     """Winnowed fingerprints of templates, as an inverted index."""
 
-    templates: dict[str, str]
+    templates: dict[str, list[str]]
 
     def __post_init__(self):
-        self.names = sorted(self.templates)
-        split = [WORDS.findall(self.templates[n].lower()) for n in self.names]
-        if sum(map(len, split)) > MOST_WORDS:
-            raise ValueError(f"templates hold more than {MOST_WORDS} words; scan for them in parts")
+        named = [(name, WORDS.findall(text.lower())) for name in sorted(self.templates) for text in self.templates[name]]
+        self.names = [name for name, _ in named]
+        split = [words for _, words in named]
         self.number_of: dict[str, int] = {}
         for words in split:
             for w in words:
                 self.number_of.setdefault(w, len(self.number_of) + 1)
+        #: words that a match has to hold; "2" may stand for "2.0"
+        self.needed = [{self.number_of[w] for w in set(WORDS.findall(name.lower())) & set(words) - {"0"}}
+                       for name, words in named]
         self.words = [self.numbers(words) for words in split]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for t, words in enumerate(self.words):
@@ -100,10 +84,11 @@ def run_hashes(words: np.ndarray) -> np.ndarray:
 def align(template: np.ndarray, words: np.ndarray, start: int) -> tuple[int, int, int]:
     """Longest common subsequence of the template and ``words`` within the band
     around ``start``: its length, and the first and last matched word."""
-    width = 2 * BAND + 1
+    band = min(BAND, 1 + len(template) // 4)
+    width = 2 * band + 1
     best, first, last = (np.zeros(width + 1, np.int64) for _ in range(3))
     first -= 1
-    low = start - BAND
+    low = start - band
     padded = np.zeros(len(template) + width, np.int64)
     inside = slice(max(0, low), max(0, min(len(words), low + len(padded))))
     padded[inside.start - low:inside.start - low + inside.stop - inside.start] = words[inside]
@@ -125,31 +110,41 @@ def align(template: np.ndarray, words: np.ndarray, start: int) -> tuple[int, int
 
 
 def find_templates(index: TemplateIndex, text: str, least: float) -> list[tuple[str, float, int, int]]:
-    """Template, covered share of it, and first and past-last character in ``text``."""
+    """License, covered share of its template, and first and past-last character in ``text``."""
     places = [m.span() for m in WORDS.finditer(text)]
     words = index.numbers([text[a:b].lower() for a, b in places])
-    found: list[tuple[str, float, int, int]] = []
+    found: list[tuple[int, int, int, int, int]] = []
     reached: dict[int, int] = {}
     for t, start in index.candidates(words):
         if start + BAND < reached.get(t, -BAND):
             continue  # the stretch just found
+        size = len(index.words[t])
         matched, first, last = align(index.words[t], words, start)
-        coverage = matched / len(index.words[t])
-        if coverage >= least:
-            found.append((index.names[t], coverage, places[first][0], places[last - 1][1]))
+        if matched >= least * size and index.needed[t] <= set(words[first:last].tolist()):
+            differences = size - matched + last - first - matched
+            found.append((differences - matched, first, last, t, matched))
             reached[t] = last
-    return found
+    taken = np.zeros(len(words), bool)
+    best = []
+    for _, first, last, t, matched in sorted(found):
+        if not taken[first:last].any():
+            taken[first:last] = True
+            best.append((index.names[t], matched / len(index.words[t]), places[first][0], places[last - 1][1]))
+    return sorted(best, key=lambda match: match[2])
 
 
-def license_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:
+def license_matches(docs: DataFrame, templates: dict[str, list[str]] | None = None, least: float = 0.8) -> DataFrame:
     """``doc_id, license, coverage, start, end`` for each place in ``docs`` that
     holds at least the share ``least`` of a template's words in their order.
+    ``templates`` holds the texts of each license, by default those of common
+    licenses; every task keeps all of them.
 
     ``start`` and ``end`` are character offsets of the matched span. Words are
     runs of letters, digits and underscores in lower case. A NULL, empty or
     wordless text matches nothing; repeated rows are scanned each on their own.
     """
-    index = TemplateIndex(templates)
+    index = TemplateIndex(license_templates() if templates is None else templates)
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [(doc_id, *place) for doc_id, text in zip(batch["doc_id"], batch["text"])
