@@ -29,6 +29,11 @@ def any_variant_truthy(variants: Column) -> Column:
     return _exists(variants, lambda v: v["avail_truthy"])
 
 
+def lists_available_variant(product: Column) -> Column:
+    """As ``any_variant_truthy``, for a product as VARIANT of which nothing else is needed."""
+    return _exists(L.variant_array(product, "$.variants"), lambda v: L.truthy(L.get(v, "$.available", "variant")))
+
+
 def flag_or_quantity(variants: Column) -> Column:
     return _exists(variants, variant_in_stock_flag_or_qty)
 

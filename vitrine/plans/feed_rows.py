@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import loose as L
 from ..functions import urls
 from ..functions.text import is_blank, strip
 from ..operators import assets, dedupe, stock
@@ -22,13 +23,22 @@ from .pages import discovered_products, with_cent_docs
 OUT = ["run_id", "source_id", "page", "pos", "product_id"]
 
 
-def _feed_products(t: Tables, profiles: Sequence[str], runs=None) -> DataFrame:
-    """Products on the pages each feed walk reads, for the given profiles."""
-    parts = [S.feed_scan(t, runs, p).products for p in profiles]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def listed_ids(t: Tables, runs: Sequence[str] | None = None) -> DataFrame:
+    """The products on the pages that each feed walk reads, as ids: ``run_id, source_id, page, pos,
+    product_id, in_stock`` and their source's columns.
+
+    Every landed page is parsed once, into a thin table of ids that also tells where its walk stops.
+    """
+    pages = feeds.feed_pages(t.responses, runs)
+    product = F.col("product")
+    rows = pages.select("run_id", "source_id", "page", "ok", "n_products", F.posexplode_outer("products").alias("pos", "product"))
+    ids = S.persist_table(t.spark, rows.select(
+        *[c for c in rows.columns if c != "product"], L.get(product, "$.id").alias("product_id"),
+        stock.lists_available_variant(product).alias("in_stock")), "listed-ids")
+    # a page without products has one row, without a position
+    stops = feeds.page_stops(ids.where("coalesce(pos, 0) = 0"), t.sources)
+    return (ids.where("pos is not null").drop("ok", "n_products").join(stops, feeds.RUN_SOURCE)
+            .where("page <= last_page").join(feeds.source_lookup(t.sources), "source_id"))
 
 
 def deduped_feed_products(t: Tables, runs=None) -> DataFrame:
@@ -36,11 +46,10 @@ def deduped_feed_products(t: Tables, runs=None) -> DataFrame:
     discovery keeps every product with a missing id, search_api drops them,
     the others treat each missing form as one key. multi_collection feeds
     filtered for availability drop sold-out products first."""
-    p = _feed_products(t, ["discovery", "strict_list", "multi_collection", "pinned_variant"],
-                       runs)
+    p = listed_ids(t, runs).where("profile <> 'search_api'")
     filtered = (F.col("profile") == "multi_collection") \
         & F.col("source_url").contains("filter.v.availability=1")
-    p = p.where(~filtered | stock.any_variant_truthy(F.col("variants")))
+    p = p.where(~filtered | F.col("in_stock"))
     keep_missing = S._first_per_feed_id(p.where(F.col("profile") == "discovery"), "keep")
     keyed = S._first_per_feed_id(p.where(F.col("profile") != "discovery"), "key")
     cols = [*OUT, "store", "profile", "target", "source_rank"]
