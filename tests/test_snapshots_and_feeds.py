@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from vitrine.operators import dedupe, snapshots
-from vitrine.plans import crawl, products
+from vitrine.plans import crawl, products, streams
 from vitrine.sources import feeds, landed
 from vitrine.sources import grid as G
 from vitrine.streaming import landed as stream
@@ -130,3 +130,10 @@ def test_search_walk_follows_pointers_and_stops_on_cycles(spark):
                  for r in feeds.walk_search_pages(pages).collect())
     assert got == [("s", 1, 1), ("s", 3, 2),
                    ("t", 1, 1), ("t", 2, 2), ("t", 3, 3), ("t", 4, 4)]
+
+
+def test_landed_refresh_reads_a_table_of_many_files(spark, sample_dir, scratch):
+    rows = spark.read.parquet(f"{sample_dir}/landed_responses.parquet")
+    rows.repartition(5).write.parquet(f"{scratch}/landed_responses.parquet")
+    got = sorted(streams.stream_landed_refresh(spark, scratch).collect())
+    assert got == sorted(landed.final_tries(rows).select(*stream.FINAL_TRY_COLUMNS).collect())
