@@ -10,6 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from vitrine.llm import tables
+from vitrine.llm import near_duplicates as copies
 from vitrine.llm.components import connected_components
 from vitrine.llm.line_duplicates import drop_seen_lines, within_edits
 from vitrine.llm.near_duplicates import near_duplicates
@@ -160,3 +162,24 @@ def test_digest_of_what_is_left(spark, sample_dir):
     rows = document_repeats(spark, sample_dir).where("n_removed = 0").limit(3).collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()}
     assert all(r.kept_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in rows)
+
+
+def plans_of_written_tables(module, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return tables.stored(df, name)
+
+    monkeypatch.setattr(module, "stored", stored)
+    return plans
+
+
+def test_near_duplicates_never_broadcast_growing_tables(spark, monkeypatch):
+    plans = plans_of_written_tables(copies, monkeypatch)
+    docs = spark.createDataFrame([(i, "one two three four five six " * 2 + "x" * (i % 2)) for i in range(6)],
+                                 "doc_id long, text string")
+    found = near_duplicates(docs)
+    assert {r.component_id for r in found.collect()} == {0}
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) == 5 and not any("Broadcast" in plan for plan in plans)

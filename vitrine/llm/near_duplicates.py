@@ -65,12 +65,12 @@ def groups_of_candidates(sets: DataFrame) -> DataFrame:
     posts = sets.select("id", F.posexplode("minima").alias("coordinate", "value")).select(
         "id", F.xxhash64("coordinate", "value").alias("token"))
     lengths = posts.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    shared = posts.join(lengths, "token").groupBy("id").agg(
+    shared = posts.join(unbounded(lengths), "token").groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("n", "token"))).alias("tokens"))
     prefix = stored(shared.where(F.size("tokens") >= AGREE).select("id", F.explode(F.slice(
         "tokens", F.lit(1), F.size("tokens") - (AGREE - 1)).getField("token")).alias("token")), "postings")
     hubs = prefix.groupBy("token").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return prefix.join(hubs, "token").select("hub", "id").distinct()
+    return prefix.join(unbounded(hubs), "token").select("hub", "id").distinct()
 
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -114,9 +114,9 @@ def confirmed_links(members: DataFrame, texts: DataFrame, width: int, percent: i
     """``a, b``: links that connect the similar members of each group."""
     sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / (BLOCK // 2)).alias("blocks"))
     block, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    placed = members.join(sizes, "hub").select("hub", "id", block.alias("block"), other.alias("other")).select(
-        "id", F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
-    rows = placed.join(texts, "id").repartition("task").sortWithinPartitions("task", "id")
+    dealt = members.join(unbounded(sizes), "hub").select("hub", "id", block.alias("block"), other.alias("other"))
+    placed = dealt.select("id", F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
+    rows = placed.join(unbounded(texts), "id").repartition("task").sortWithinPartitions("task", "id")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, "task"):
@@ -161,11 +161,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = stored(groups_of_candidates(classes.select("id", "minima")), "groups")
     texts = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null").join(
         unbounded(members.select("id").distinct()), "id", "left_semi")
-    same = signed.where("n_shingles > 0").join(classes.select("set_key", "id"), "set_key").where("doc_id <> id")
+    same = signed.where("n_shingles > 0").join(
+        unbounded(classes.select("set_key", "id")), "set_key").where("doc_id <> id")
     links = confirmed_links(members, texts, width, percent).unionByName(
         same.select(F.col("id").alias("a"), F.col("doc_id").alias("b")))
     found = connected_components(links)
-    out = signed.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("id"), "left").select(
+    out = signed.select("doc_id", "n_shingles").join(unbounded(found), F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     unnamed = signed_sets(docs.where("doc_id is null"), width).select(
         "doc_id", "n_shingles", F.lit(None).cast("long").alias("component_id"))
