@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from vitrine.llm import tables
+from vitrine.llm import components, tables
 from vitrine.llm import near_duplicates as copies
 from vitrine.llm.components import connected_components
 from vitrine.llm.line_duplicates import drop_seen_lines, within_edits
@@ -183,3 +183,10 @@ def test_near_duplicates_never_broadcast_growing_tables(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
     plans.append(found._jdf.queryExecution().executedPlan().toString())
     assert len(plans) == 5 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_components_never_broadcast_links(spark, monkeypatch):
+    plans = plans_of_written_tables(components, monkeypatch)
+    found = connected_components(spark.createDataFrame([(1, 2), (3, 2), (5, 4)], "a long, b long"))
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
+    assert len(plans) > 4 and not any("Broadcast" in plan for plan in plans)

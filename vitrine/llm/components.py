@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import stored
+from vitrine.llm.tables import stored, unbounded
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,10 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = smallest(both).select("u", F.least("u", "low").alias("low"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        large = both.where("v > u").join(unbounded(low), "u").select(
+            F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         large = stored(large, "links")
         low = smallest(large)
-        edges = (large.join(low, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        edges = (large.join(unbounded(low), "u").where("v <> low")
+                 .select(F.col("v").alias("u"), F.col("low").alias("v"))
                  .unionByName(low.select("u", F.col("low").alias("v"))).distinct())
         edges = stored(edges, "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
