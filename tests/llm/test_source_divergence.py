@@ -60,6 +60,11 @@ def test_equals_plain_counts(spark, rows, small, monkeypatch):
     assert len(got) == len(set(got)) and set(got) == plain(rows)
 
 
+def test_tasks_without_documents(spark, rows):
+    docs = spark.createDataFrame(rows, "text string, lang string, source string").repartition(20, "lang")
+    assert {tuple(r) for r in source_divergence(docs).collect()} == plain(rows)
+
+
 def test_no_documents(spark):
     assert source_divergence(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
 

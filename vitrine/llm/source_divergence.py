@@ -147,35 +147,80 @@ def rounds_of(hashes: DataFrame) -> Iterator[dict[tuple[str, int], PerfectHash]]
                for lang, shard, levels, terms in zip(*part.columns)}
 
 
+class Numbering:
+    """Numbers that the terms of a language have over all its shards of one round.
+
+    A term is looked up in its shard once; the number is remembered while there is room.
+    """
+
+    def __init__(self, hashes: dict[int, PerfectHash], shards: int):
+        self.hashes, self.shards, self.known = hashes, shards, {}
+        self.order = sorted(hashes)
+        self.starts = np.concatenate([[0], np.cumsum([len(hashes[shard]) for shard in self.order])]).astype(np.int64)
+
+    def __len__(self) -> int:
+        return int(self.starts[-1])
+
+    def look_up(self, terms: set[bytes]) -> None:
+        """Find the numbers of all ``terms``, -1 for terms that have none."""
+        new = defaultdict(list)
+        for term in terms.difference(self.known):
+            new[shard_of(term, self.shards)].append(term)
+        for some in new.values():
+            self.known.update(dict.fromkeys(some, -1))
+        for shard, start in zip(self.order, self.starts.tolist()):
+            if some := new.get(shard):
+                found = self.hashes[shard].numbers(np.array([t.decode("utf-8", "replace") for t in some], object))
+                self.known.update((t, start + n) for t, n in zip(some, found.tolist()) if n >= 0)
+
+    def by_shard(self, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Shard, slots in it and their counts, for every shard with counts other than 0."""
+        some = np.flatnonzero(counts)
+        cuts = np.searchsorted(some, self.starts)
+        for shard, start, first, last in zip(self.order, self.starts, cuts, cuts[1:]):
+            if last > first:
+                yield shard, some[first:last] - start, counts[some[first:last]]
+
+
 def slot_counts(docs: DataFrame, known: Broadcast, shards: int) -> DataFrame:
     """``lang, source, shard, slot, n``: occurrences of the terms of one round."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, dense = known.value, {}
+        hashes, held, dense = defaultdict(dict), defaultdict(Counter), {}
+        for (lang, shard), hashed in known.value.items():
+            hashes[lang][shard] = hashed
+        numberings = {lang: Numbering(of_lang, shards) for lang, of_lang in hashes.items()}
+
+        def settle() -> None:
+            for lang, numbering in numberings.items():
+                of_lang = {key: words for key, words in held.items() if key[0] == lang}
+                numbering.look_up(set().union(*of_lang.values()))
+                for key, words in of_lang.items():
+                    if key not in dense:
+                        dense[key] = np.zeros(len(numbering), np.int64)
+                    numbers = np.fromiter(map(numbering.known.__getitem__, words), np.int64, len(words))
+                    some = numbers >= 0
+                    dense[key][numbers[some]] += np.fromiter(words.values(), np.int64, len(words))[some]
+                if len(numbering.known) > HELD_TERMS // 2 // len(numberings):
+                    numbering.known.clear()
+            held.clear()
 
         def rows() -> Iterator[pd.DataFrame]:
-            found = [(*key, np.flatnonzero(counts)) for key, counts in dense.items()]
-            yield pd.DataFrame({"lang": [f[0] for f in found], "source": [f[1] for f in found],
-                                "shard": [f[2] for f in found], "slots": [f[3] for f in found],
-                                "counts": [dense[f[:3]][f[3]] for f in found]})
+            found = [(*key, *part) for key, counts in dense.items() for part in numberings[key[0]].by_shard(counts)]
             dense.clear()
+            if found:  # without rows, the columns of arrays would have no type
+                yield pd.DataFrame(found, columns=["lang", "source", "shard", "slots", "counts"])
 
         for batch in batches:
             for first, last in chunks(batch["text"].str.len().tolist(), CHUNK_CHARACTERS):
                 for (lang, source), texts in batch.iloc[first:last].groupby(["lang", "source"])["text"]:
-                    words = Counter(terms_of(" ".join(texts)))
-                    by_shard = defaultdict(list)
-                    for term in words:
-                        by_shard[shard_of(term, shards)].append(term)
-                    for shard, terms in by_shard.items():
-                        if (lang, shard) not in hashes:
-                            continue
-                        hashed = hashes[lang, shard]
-                        numbers = hashed.numbers(np.array([t.decode("utf-8", "replace") for t in terms], object))
-                        counts = dense.setdefault((lang, source, shard), np.zeros(len(hashed), np.int64))
-                        some = numbers >= 0
-                        counts[numbers[some]] += np.array([words[t] for t in terms])[some]
-                if sum(map(len, dense.values())) > HELD_SLOTS:
+                    if lang in numberings:
+                        held[lang, source].update(terms_of(" ".join(texts)))
+                slots = sum(len(numberings[lang]) for lang, _ in {*dense, *held})
+                if sum(map(len, held.values())) > HELD_TERMS // 2 or slots > HELD_SLOTS:
+                    settle()
+                if slots > HELD_SLOTS:
                     yield from rows()
+        settle()
         yield from rows()
 
     found = docs.mapInPandas(count, "lang string, source string, shard int, slots array<int>, counts array<long>")
