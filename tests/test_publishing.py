@@ -100,3 +100,12 @@ def test_asset_store_takes_each_name_once(spark, sample_dir, scratch):
     assert added and stored.count() == len(added) + before.count() == stored.select("name").distinct().count()
     assert stored.join(before, ["name", "mime_type", "content"]).count() == before.count()
     assert feed_rows.store_new_assets(spark, sample_dir, root).count() == 0
+
+
+def test_a_table_is_written_to_one_file_whatever_the_number_of_tasks(spark, scratch):
+    rows = spark.range(600, numPartitions=12).selectExpr("concat('s', id % 20) as store", "id")
+    tables = PublishedTables(spark, scratch, rows.schema)
+    tables.publish(rows, {f"s{i}": [] for i in range(20)}, {}, 1)
+    written = tables.read(tables.manifest())
+    assert written.select(F.input_file_name()).distinct().count() == 20
+    assert sorted(r.id for r in written.collect()) == list(range(600))
