@@ -109,3 +109,10 @@ def test_a_table_is_written_to_one_file_whatever_the_number_of_tasks(spark, scra
     written = tables.read(tables.manifest())
     assert written.select(F.input_file_name()).distinct().count() == 20
     assert sorted(r.id for r in written.collect()) == list(range(600))
+
+
+def test_refreshed_stores_share_files(spark):
+    rows = spark.range(600, numPartitions=3).selectExpr("concat('s', id % 200) as store", "id")
+    written = refresh.write_tables(spark, rows, "many-stores")
+    assert written.columns == ["id", "store"] and len(written.inputFiles()) == 3
+    assert sorted(map(tuple, written.collect())) == sorted((r.id, r.store) for r in rows.collect())
