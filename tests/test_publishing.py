@@ -116,3 +116,18 @@ def test_refreshed_stores_share_files(spark):
     written = refresh.write_tables(spark, rows, "many-stores")
     assert written.columns == ["id", "store"] and len(written.inputFiles()) == 3
     assert sorted(map(tuple, written.collect())) == sorted((r.id, r.store) for r in rows.collect())
+
+
+def test_many_tables_share_folders(spark, scratch):
+    rows = spark.range(600, numPartitions=3).selectExpr("concat('s', id % 300) as store", "id")
+    tables = PublishedTables(spark, scratch, rows.schema)
+    tables.publish(rows, {f"s{i}": [] for i in range(300)}, {}, 1)
+    state = tables.manifest()
+    written = tables.read(state)
+    assert written.select(F.input_file_name()).distinct().count() <= 64
+    assert sorted((r.store, r.id) for r in written.collect()) == sorted(map(tuple, rows.collect()))
+    assert sorted(r.id for r in tables.read({"s7": state["s7"]}).collect()) == [7, 307]
+    # a version with a folder for each table stays readable beside newer ones
+    rows.where("store = 's7'").write.partitionBy("store").parquet(f"{scratch}/tables/version=old")
+    mixed = tables.read({"s7": {"version": "old", "runs": []}, "s8": state["s8"]})
+    assert sorted((r.version == "old", r.id) for r in mixed.collect()) == [(False, 8), (False, 308), (True, 7), (True, 307)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators import dedupe, snapshots
-from ..operators.joins import lookup_side
+from ..operators.joins import among, lookup_side
 from ..sources import grid as G
 from ..sources.published import PublishedTables
 from ..session import work_dir
@@ -87,7 +87,7 @@ class CombinedTables:
             F.sum("side").alias("side")).where("side <> 0")
         buckets = sorted(r["bucket"] for r in differing.select("bucket").distinct().collect())
         manifest = self.held.manifest(done) if done else {}
-        others = self.held.read({b: manifest[b] for b in buckets if b in manifest}).where(~F.col("store").isin(changed))
+        others = among(self.held.read({b: manifest[b] for b in buckets if b in manifest}), "store", changed, "left_anti")
         rows = others.select(*new.columns).unionByName(new.where(F.col("bucket").isin(buckets)))
         # a key has one row per store at most
         rank = F.row_number().over(Window.partitionBy("bucket", *KEY).orderBy("store_rank", "store"))
