@@ -131,3 +131,10 @@ def test_many_tables_share_folders(spark, scratch):
     rows.where("store = 's7'").write.partitionBy("store").parquet(f"{scratch}/tables/version=old")
     mixed = tables.read({"s7": {"version": "old", "runs": []}, "s8": state["s8"]})
     assert sorted((r.version == "old", r.id) for r in mixed.collect()) == [(False, 8), (False, 308), (True, 7), (True, 307)]
+
+
+def test_image_files_are_gathered_by_bucket(spark, scratch):
+    store = AssetStore(spark, scratch, buckets=4)
+    store.append(spark.range(400, numPartitions=8).selectExpr(
+        "concat('S_', id, '.jpg') as name", "'image/jpeg' as mime_type", "cast(cast(id as string) as binary) as content"))
+    assert store.files().count() == 400 and len(store.files().inputFiles()) == 4

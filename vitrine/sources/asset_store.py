@@ -56,12 +56,15 @@ class AssetStore:
 
         Filters are written first: after a stop in between they know names that aren't there, which
         costs a look, while the other way round a name could be stored twice.
+
+        Files are gathered by bucket, or every task would write to each of them. Spark splits the
+        partitions of large buckets again.
         """
         rows = new.select("name", "mime_type", "content", self._bucket())
         bits = new.select(self._bucket(), F.explode(F.array(*_positions())).alias("bit"))
         bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).write.mode("append").parquet(
             f"{self.root}/filters")
-        rows.write.mode("append").partitionBy("bucket").parquet(f"{self.root}/files")
+        rows.hint("rebalance", F.col("bucket")).write.mode("append").partitionBy("bucket").parquet(f"{self.root}/files")
 
 
 def _positions() -> list[Column]:
